@@ -29,22 +29,19 @@ def one_per_event(events: DataFrame, keys: tuple[str, ...] = ("event_id",)) -> D
 
 
 def session_events(events: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Events with a session, one row per event, hash-partitioned by ``session_id``.
+    """Events with a session, one row per event_id (its earliest delivery).
 
-    ``columns`` limits the event columns carried (the scan then reads only those).
-
-    One shuffle on ``session_id`` serves the delivery collapse and every later per-session
-    aggregation (sessions, sequences, graph edges): the collapse key (session_id, event_id) is
-    clustered by that partitioning, so Spark adds no second exchange. Deliveries of one event share
-    their session, so collapsing per (session_id, event_id) equals collapsing per event_id.
+    ``columns`` limits the event columns carried (the scan then reads only those). Deliveries of
+    one event_id are collapsed over the whole table first: a re-delivery may carry another
+    session_id, so collapsing inside a session would keep both. Rows whose kept delivery has no
+    session are then dropped. The later per-session aggregation shuffles on ``session_id``.
     """
     if columns is not None:
         keep = ["session_id", "event_id", *[c for c in columns if c not in ("session_id", "event_id")]]
         if "received_at" in events.columns and "received_at" not in keep:
             keep.append("received_at")
         events = events.select(*keep)
-    with_session = events.where(F.col("session_id").isNotNull()).repartition("session_id")
-    return one_per_event(with_session, keys=("session_id", "event_id")).drop("delivery_count")
+    return one_per_event(events).drop("delivery_count").where(F.col("session_id").isNotNull())
 
 
 def relation_lookup(events: DataFrame) -> DataFrame:
