@@ -43,7 +43,7 @@ def sensor_privacy_job(spark: SparkSession, root: str, salt: str | None = None,
     normalised = P.normalise(records, salt_col)
     P.json_lines_projection(normalised).write.mode("overwrite").json(f"{run}/events")
     audit = C.materialize(P.leak_audit(records, salt_col), "leak_audit", run)
-    written = P.from_json_lines(spark.read.schema(_json_schema(normalised)).json(f"{run}/events"))
+    written = P.from_json_lines(spark.read.schema(json_schema(normalised)).json(f"{run}/events"))
     read = records.count()
     emitted = written.count()
     leaks = int(audit.select(F.sum("leaking_rows")).first()[0] or 0)
@@ -55,7 +55,7 @@ def sensor_privacy_job(spark: SparkSession, root: str, salt: str | None = None,
     return written.select(*P.NORMALISED_COLUMNS)
 
 
-def _json_schema(normalised: DataFrame):
+def json_schema(normalised: DataFrame):
     from pyspark.sql import types as T2
 
     fields = [T2.StructField(P.camel(f.name), f.dataType) for f in normalised.schema.fields]

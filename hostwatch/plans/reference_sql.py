@@ -444,7 +444,7 @@ req AS (SELECT unnest([{", ".join(f"'{c}'" for c in REQUIRED)}]) AS name),
 known AS (SELECT unnest([{", ".join(f"'{c}'" for c in [*REQUIRED, 'relation', 'mitre_technique', 'data_source'])}]) AS name),
 m AS (SELECT h.file_name, list_sort(list(req.name) FILTER (WHERE NOT list_contains(h.header, req.name))) AS missing
       FROM h CROSS JOIN req GROUP BY h.file_name),
-x AS (SELECT h.file_name, list_sort(list_distinct(list(n.name))) FILTER (WHERE n.name IS NOT NULL AND n.name NOT IN (SELECT name FROM known)) AS extra
+x AS (SELECT h.file_name, list_sort(list_distinct(list(n.name) FILTER (WHERE n.name IS NOT NULL AND n.name NOT IN (SELECT name FROM known)))) AS extra
       FROM h LEFT JOIN (SELECT file_name, unnest(header) AS name FROM h) n USING (file_name) GROUP BY h.file_name)
 SELECT m.file_name, coalesce(missing, []) AS missing, coalesce(extra, []) AS extra, len(coalesce(missing, [])) = 0 AS ok
 FROM m JOIN x USING (file_name)"""

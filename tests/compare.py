@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import duckdb
 import pandas as pd
@@ -76,8 +77,9 @@ def diff(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, limit: int = 5) -> lis
     b = normalise(duck_pdf, cols)
     if len(a) != len(b):
         problems.append(f"row count {len(a)} vs {len(b)}")
-    only_a = [r for r in a if r not in set(b)]
-    only_b = [r for r in b if r not in set(a)]
+    ca, cb = Counter(a), Counter(b)
+    only_a = sorted((ca - cb).elements(), key=str)
+    only_b = sorted((cb - ca).elements(), key=str)
     for r in only_a[:limit]:
         problems.append(f"spark only: {r}")
     for r in only_b[:limit]:
