@@ -153,7 +153,9 @@ def _recompute_sessions(store: str, compute: Callable[[DataFrame, DataFrame], Da
         landed = batch.where(F.col("session_id").isNotNull())
         if columns is not None:
             landed = landed.select(*columns)
-        landed = landed.withColumn("session_bucket", _bucket())
+        # One file per touched bucket and batch: the store's file count grows with batches, not with
+        # batches x tasks.
+        landed = landed.withColumn("session_bucket", _bucket()).repartition("session_bucket")
         landed.write.mode("overwrite").partitionBy("session_bucket").parquet(f"{store}/batch_id={int(batch_id)}")
         written = spark.read.option("basePath", store).parquet(f"{store}/batch_id={int(batch_id)}")
         touched = written.select("session_id").distinct()
