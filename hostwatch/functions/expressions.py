@@ -60,7 +60,7 @@ def salted_token(prefix: str, value: str | Column, salt: Column) -> Column:
 def sanitize_process(c: str | Column) -> Column:
     """Basename of an image path, keeping only letters, marks, digits and . _ - +, first 96 chars."""
     trimmed = F.regexp_replace(col(c), "/+$", "")
-    base = F.regexp_extract(trimmed, "([^/]*)$", 1)
+    base = F.substring_index(trimmed, "/", -1)
     kept = F.regexp_replace(base, r"[^\p{L}\p{M}\p{N}._+\-]", "")
     return F.substring(kept, 1, 96)
 

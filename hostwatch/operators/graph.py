@@ -89,10 +89,28 @@ def graph_degree(edges: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
+def node_id(node: str | Column) -> Column:
+    """Fixed-width 128-bit key of a node name (two independent 64-bit hashes).
+
+    Node names can be thousands of characters long; the message-passing joins shuffle and compare
+    16 bytes instead. Two distinct names of one graph share a key with probability about 2^-128.
+    """
+    c = F.col(node) if isinstance(node, str) else node
+    return F.concat(_long_bytes(F.xxhash64(c)), _long_bytes(F.xxhash64(c, F.lit("hostwatch-node"))))
+
+
+def _long_bytes(v: Column) -> Column:
+    return F.unhex(F.lpad(F.hex(v), 16, "0"))
+
+
 def graph_features(edges: DataFrame, key: list[str] | None = None, rounds: int = 3) -> DataFrame:
     """Size, density and message-passing summaries per graph key (default: session_id)."""
     key = list(key or ["session_id"])
-    e = edges.select(*key, F.col("source").alias("u"), F.col("target").alias("v"))
+    # Joins on (key, node) keep only the sessions' own keys co-partitioned, not every column.
+    edges.sparkSession.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+    types = edges.select(*key, node_id("source").alias("node"), node_type("source").alias("t")).unionByName(
+        edges.select(*key, node_id("target").alias("node"), node_type("target").alias("t")))
+    e = edges.select(*key, node_id("source").alias("u"), node_id("target").alias("v"))
     edge_counts = e.groupBy(*key).agg(F.count(F.lit(1)).alias("graph_edge_count"))
     contrib = e.select(*key, F.inline(F.array(
         F.struct(F.col("u").alias("a"), F.col("v").alias("b"), F.lit(1.0).alias("w")),
@@ -103,15 +121,17 @@ def graph_features(edges: DataFrame, key: list[str] | None = None, rounds: int =
     nodes = row_sum.select(*key, F.col("a").alias("node"), "_rs")
     prob = adj.join(nodes.withColumnRenamed("node", "a"), on=[*key, "a"]).select(
         *key, "a", "b", (F.col("w") / F.col("_rs")).alias("p"))
+    # One round is s'(a) = KEEP * s(a) + MIX * sum_b p(a, b) s(b) = sum_b M(a, b) s(b) with
+    # M = KEEP * I + MIX * P: a single join and aggregation per round, so the plan grows linearly
+    # with the rounds instead of referencing the previous state twice.
+    step = prob.select(*key, "a", "b", (F.lit(MIX) * F.col("p")).alias("m")).unionByName(
+        nodes.select(*key, F.col("node").alias("a"), F.col("node").alias("b"), F.lit(KEEP).alias("m")))
     comps = [f"s_{t}" for t in NODE_TYPES]
-    state = nodes.select(*key, "node", *[(node_type("node") == t).cast("double").alias(f"s_{t}") for t in NODE_TYPES])
+    typed = types.groupBy(*key, "node").agg(F.first("t").alias("t"))
+    state = typed.select(*key, "node", *[(F.col("t") == t).cast("double").alias(f"s_{t}") for t in NODE_TYPES])
     for _ in range(rounds):
-        nb = state.withColumnRenamed("node", "b")
-        msg = prob.join(nb, on=[*key, "b"]).groupBy(*key, "a").agg(
-            *[F.sum(F.col("p") * F.col(c)).alias(f"m_{c}") for c in comps])
-        state = state.join(msg.withColumnRenamed("a", "node"), on=[*key, "node"], how="left").select(
-            *key, "node",
-            *[(F.lit(KEEP) * F.col(c) + F.lit(MIX) * F.coalesce(F.col(f"m_{c}"), F.lit(0.0))).alias(c) for c in comps])
+        state = step.join(state.withColumnRenamed("node", "b"), on=[*key, "b"]).groupBy(*key, "a").agg(
+            *[F.sum(F.col("m") * F.col(c)).alias(c) for c in comps]).withColumnRenamed("a", "node")
     norm = F.sqrt(sum((F.col(c) * F.col(c) for c in comps), F.lit(0.0)))
     summary = state.groupBy(*key).agg(
         F.count(F.lit(1)).alias("graph_node_count"),

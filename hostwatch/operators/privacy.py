@@ -75,11 +75,17 @@ def normalise(records: DataFrame, salt: Column) -> DataFrame:
     return records.select(*normalise_columns(salt))
 
 
-def leak_flags(records: DataFrame, salt: Column) -> DataFrame:
+def normalise_with_leaks(records: DataFrame, salt: Column) -> DataFrame:
+    """Normalised columns plus one ``leak_<column>`` 0/1 flag per raw column, in one projection."""
+    flags = leak_flags(records, salt, keep_output=True)
+    return flags
+
+
+def leak_flags(records: DataFrame, salt: Column, keep_output: bool = False) -> DataFrame:
     """Per input row: for each raw column, whether its non-empty raw value occurs in any output text."""
     raw = [F.col(c).alias(f"_raw_{c}") for c in RAW_AUDIT_COLUMNS]
     side = records.select(*raw, *normalise_columns(salt))
-    flags = []
+    flags = [F.col(c) for c in NORMALISED_COLUMNS] if keep_output else []
     for c in RAW_AUDIT_COLUMNS:
         r = F.col(f"_raw_{c}")
         hit = None

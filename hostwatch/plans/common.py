@@ -45,6 +45,15 @@ def materialize(df: DataFrame, name: str, run_dir: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def reused(df: DataFrame) -> DataFrame:
+    """Checkpoint a table that several passes read (quantiles, statistics, then scoring).
+
+    The passes then read the saved rows from ``spark.checkpoint.dir`` instead of recomputing the
+    session roll-up from the raw scan each time, and a lost executor does not replay the lineage.
+    """
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return out_dir if out_dir else T.new_run_dir(spark, job)
 

@@ -75,7 +75,7 @@ def top_coefficients(spark: SparkSession, root: str, model_id: int | None = None
 def model_comparison(spark: SparkSession, root: str, seed: int = SP.DEFAULT_SEED) -> DataFrame:
     """Every frozen detector on the same held-out sessions, one metrics row per model."""
     rows = C.model_rows(spark, root)
-    base = C.sessions(spark, root)
+    base = C.reused(C.sessions(spark, root))
     if any(C.needs_graph(r) for r in rows):
         from hostwatch.operators import graph as G
 
@@ -124,7 +124,7 @@ def split_and_fit(sessions: DataFrame, features: list[str], seed: int = SP.DEFAU
 
 
 def logistic_fit(spark: SparkSession, root: str, seed: int = SP.DEFAULT_SEED) -> DataFrame:
-    _, model = split_and_fit(C.sessions(spark, root), schema.MODEL_FEATURES, seed)
+    _, model = split_and_fit(C.reused(C.sessions(spark, root)), schema.MODEL_FEATURES, seed)
     return model.to_frame(spark)
 
 
@@ -173,16 +173,16 @@ def lift_checks(spark: SparkSession, root: str, seed: int = SP.DEFAULT_SEED) ->
 # ---- anomaly ----------------------------------------------------------------------------------
 
 def robust_anomaly(spark: SparkSession, root: str) -> DataFrame:
-    return A.robust_anomaly(C.sessions(spark, root), schema.MODEL_FEATURES).select("session_id", "label", "anomaly_score")
+    return A.robust_anomaly(C.reused(C.sessions(spark, root)), schema.MODEL_FEATURES).select("session_id", "label", "anomaly_score")
 
 
 def capacity_threshold(spark: SparkSession, root: str, q: float = 0.86) -> DataFrame:
-    scores = A.robust_anomaly(C.sessions(spark, root), schema.MODEL_FEATURES)
+    scores = A.robust_anomaly(C.reused(C.sessions(spark, root)), schema.MODEL_FEATURES)
     return M.capacity_threshold(scores, q, score="anomaly_score")
 
 
 def projection_2d(spark: SparkSession, root: str) -> DataFrame:
-    return A.projection_2d(C.sessions(spark, root), schema.MODEL_FEATURES)
+    return A.projection_2d(C.reused(C.sessions(spark, root)), schema.MODEL_FEATURES)
 
 
 def anomaly_detection_job(spark: SparkSession, root: str, seed: int = SP.DEFAULT_SEED, q: float = 0.86,
@@ -226,7 +226,7 @@ def feature_psi(reference: DataFrame, current: DataFrame, bins: int = 10) -> Dat
 
 
 def psi_by_feature(spark: SparkSession, root: str, bins: int = 10) -> DataFrame:
-    return feature_psi(C.sessions(spark, root), drifted_sessions(spark, root), bins)
+    return feature_psi(C.reused(C.sessions(spark, root)), C.reused(drifted_sessions(spark, root)), bins)
 
 
 class MissingSessionError(ValueError):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hostwatch import schema
@@ -40,16 +40,26 @@ def sensor_privacy_job(spark: SparkSession, root: str, salt: str | None = None,
     run = C.run_dir(spark, "sensor_privacy", out_dir)
     salt_col = P.salt_column(spark, salt_value)
     records = T.sensor_records(spark, root)
-    normalised = P.normalise(records, salt_col)
+    # One pass: the write carries the audit. Row and leak counts are observed metrics of the same
+    # scan, so the input is read once for output, audit and report.
+    audited = P.normalise_with_leaks(records, salt_col)
+    seen = Observation("sensor_privacy")
+    observed = audited.observe(seen, F.count(F.lit(1)).alias("rows_read"), *[
+        F.coalesce(F.sum(f"leak_{c}"), F.lit(0)).alias(c) for c in P.RAW_AUDIT_COLUMNS])
+    normalised = observed.select(*P.NORMALISED_COLUMNS)
     P.json_lines_projection(normalised).write.mode("overwrite").json(f"{run}/events")
-    audit = C.materialize(P.leak_audit(records, salt_col), "leak_audit", run)
+    metrics = seen.get
+    read = int(metrics["rows_read"])
+    per_column = [(c, int(metrics[c])) for c in P.RAW_AUDIT_COLUMNS]
+    spark.createDataFrame([(c, n, n == 0) for c, n in per_column],
+                          "raw_column string, leaking_rows bigint, pass boolean").write.mode(
+        "overwrite").parquet(f"{run}/leak_audit")
     written = P.from_json_lines(spark.read.schema(json_schema(normalised)).json(f"{run}/events"))
-    read = records.count()
     emitted = written.count()
-    leaks = int(audit.select(F.sum("leaking_rows")).first()[0] or 0)
+    leaks = sum(n for _, n in per_column)
     report = spark.createDataFrame([(read, emitted, read - emitted, leaks)],
                                    "rows_read bigint, rows_emitted bigint, rows_dropped bigint, leaks bigint")
-    report.coalesce(1).write.mode("overwrite").json(f"{run}/report")
+    report.write.mode("overwrite").json(f"{run}/report")
     if fail_on_leak and (leaks > 0 or read != emitted):
         raise PrivacyGateError(f"privacy gate failed: {leaks} leaking values, {read - emitted} dropped rows")
     return written.select(*P.NORMALISED_COLUMNS)
