@@ -108,9 +108,14 @@ def graph_features(edges: DataFrame, key: list[str] | None = None, rounds: int =
     key = list(key or ["session_id"])
     # Joins on (key, node) keep only the sessions' own keys co-partitioned, not every column.
     edges.sparkSession.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
-    types = edges.select(*key, node_id("source").alias("node"), node_type("source").alias("t")).unionByName(
-        edges.select(*key, node_id("target").alias("node"), node_type("target").alias("t")))
-    e = edges.select(*key, node_id("source").alias("u"), node_id("target").alias("v"))
+    # One shuffle by the graph key; every later aggregation and join groups by that key plus a
+    # node, so the partitioning is reused instead of re-shuffling on (key, node) at each step.
+    base = edges.select(*key, node_id("source").alias("u"), node_id("target").alias("v"),
+                        node_type("source").alias("tu"), node_type("target").alias("tv")).repartition(*key)
+    types = base.select(*key, F.inline(F.array(
+        F.struct(F.col("u").alias("node"), F.col("tu").alias("t")),
+        F.struct(F.col("v").alias("node"), F.col("tv").alias("t")))))
+    e = base.select(*key, "u", "v")
     edge_counts = e.groupBy(*key).agg(F.count(F.lit(1)).alias("graph_edge_count"))
     contrib = e.select(*key, F.inline(F.array(
         F.struct(F.col("u").alias("a"), F.col("v").alias("b"), F.lit(1.0).alias("w")),

@@ -51,6 +51,7 @@ def reused(df: DataFrame) -> DataFrame:
     The passes then read the saved rows from ``spark.checkpoint.dir`` instead of recomputing the
     session roll-up from the raw scan each time, and a lost executor does not replay the lineage.
     """
+    T.shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -45,6 +45,9 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+    if not spark.sparkContext.getCheckpointDir():
+        # Set at runtime only: the context reads the setting at start-up, DataFrame.checkpoint needs it too.
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
