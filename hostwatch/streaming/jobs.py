@@ -196,8 +196,8 @@ def session_merge_job(spark: SparkSession, landing: str, schema: StructType, sto
                       available_now: bool = True) -> StreamingQuery:
     """Keep the session table current: sessions touched by a batch are rebuilt from all their events.
 
-    Rarity uses the process counts of the stored events of the touched sessions' buckets at the
-    time of the update, so it is a view as of each session's last update, not of the final table.
+    Rarity (and so rule risk) uses the process counts of the events of the sessions touched by the
+    batch, a view as of each session's last update rather than of the whole final table.
     """
     columns = ["session_id", "event_id", "received_at", *S.SESSION_INPUT_COLUMNS]
 
