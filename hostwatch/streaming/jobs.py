@@ -62,9 +62,10 @@ def write_counters(spark: SparkSession, query: StreamingQuery, path: str) -> Non
 # --- event de-duplication -------------------------------------------------------------------
 
 def dedup_job(spark: SparkSession, landing: str, schema: StructType, out: str, checkpoint: str,
-              files_per_batch: int = DEFAULT_FILES_PER_BATCH, available_now: bool = True) -> StreamingQuery:
+              files_per_batch: int = DEFAULT_FILES_PER_BATCH, available_now: bool = True,
+              earliest_in_batch: bool = True) -> StreamingQuery:
     events = file_stream(spark, landing, schema, files_per_batch)
-    deduped = O.dedup_events(events).select("event_id", "timestamp", "host_id", "session_id", "received_at")
+    deduped = O.dedup_events(events, earliest_in_batch=earliest_in_batch).select("event_id", "timestamp", "host_id", "session_id", "received_at")
     return _start(deduped, checkpoint, "append", "event_dedup", available_now, path=out)
 
 
