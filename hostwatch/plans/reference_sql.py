@@ -449,6 +449,21 @@ x AS (SELECT h.file_name, list_sort(list_distinct(list(n.name) FILTER (WHERE n.n
 SELECT m.file_name, coalesce(missing, []) AS missing, coalesce(extra, []) AS extra, len(coalesce(missing, [])) = 0 AS ok
 FROM m JOIN x USING (file_name)"""
 
+
+# Clean event table of the ingest job: accepted rows only, bounded values, earliest delivery.
+_flags_ok = " AND ".join(f"{f} IN (0, 1)" for f in FLAGS)
+_et = "lower(trim(event_type))"
+EVENT_INGEST_JOB_SQL = f"""WITH acc AS (SELECT * FROM host_events WHERE session_id IS NOT NULL AND {_flags_ok}),
+cnt AS (SELECT event_id, count(*) AS delivery_count FROM host_events GROUP BY event_id),
+firsts AS (SELECT * FROM acc QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1)
+SELECT event_id, timestamp, host_id, user_hash, session_id, step, parent_process, process, {_et} AS event_type,
+  target, coalesce(relation, {RELATION_CASE.format(et=_et)}) AS relation, {", ".join(FLAGS)},
+  greatest(file_write_count, 0) AS file_write_count, greatest(bytes_out, 0) AS bytes_out,
+  least(greatest(command_risk, CAST(0 AS DOUBLE)), CAST(1 AS DOUBLE)) AS command_risk, scenario, mitre_technique,
+  CASE WHEN label <> 0 THEN 1 ELSE 0 END AS label, data_source, received_at, delivery_count
+FROM firsts JOIN cnt USING (event_id)"""
+
+
 _REGISTRY = {
     "session_features": SESSION_FEATURES_SQL,
     "process_rarity": PROCESS_RARITY_SQL,
@@ -491,6 +506,7 @@ _REGISTRY = {
     "robust_anomaly": ROBUST_ANOMALY_SQL,
     "capacity_threshold": CAPACITY_THRESHOLD_SQL,
     "required_columns_check": REQUIRED_COLUMNS_CHECK_SQL,
+    "event_ingest_job": EVENT_INGEST_JOB_SQL,
 }
 
 
