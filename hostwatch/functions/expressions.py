@@ -13,12 +13,12 @@ def col(c: str | Column) -> Column:
 
 
 def clamp(c: str | Column, lo: float, hi: float) -> Column:
-    """Clamp a numeric column into [lo, hi]."""
+    """Clamp a numeric column into [lo, hi]; NULL gives ``lo`` (greatest/least skip NULLs)."""
     return F.least(F.greatest(col(c), F.lit(lo)), F.lit(hi))
 
 
 def non_negative(c: str | Column) -> Column:
-    """Counters below zero (unknown, -1) become zero; NULL stays NULL."""
+    """Counters below zero (unknown, -1) become zero; NULL also gives zero (greatest skips NULLs)."""
     return F.greatest(col(c), F.lit(0))
 
 

@@ -14,6 +14,16 @@ def test_host_split_keeps_hosts_on_one_side(spark, sf001):
     sides = split.groupBy("host_id").agg(F.countDistinct("is_test").alias("sides"))
     assert sides.where("sides > 1").count() == 0
     assert split.where("is_test").count() > 0 and split.where("NOT is_test").count() > 0
+    hosts = split.select("host_id").distinct().count()
+    test_hosts = split.where("is_test").select("host_id").distinct().count()
+    assert test_hosts == max(1, round(0.30 * hosts))
+
+
+def test_split_summary_law(spark, sf001):
+    rows = {r["is_test"]: r for r in detection.split_summary(spark, sf001).collect()}
+    all_hosts = rows[True]["hosts"] + rows[False]["hosts"]
+    assert rows[True]["hosts"] == max(1, round(0.30 * all_hosts))
+    assert all(0.0 <= r["attack_rate"] <= 1.0 for r in rows.values())
 
 
 def test_session_grain_and_risk_range(spark, sf001):
