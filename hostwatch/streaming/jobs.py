@@ -64,9 +64,22 @@ def write_counters(spark: SparkSession, query: StreamingQuery, path: str) -> Non
 def dedup_job(spark: SparkSession, landing: str, schema: StructType, out: str, checkpoint: str,
               files_per_batch: int = DEFAULT_FILES_PER_BATCH, available_now: bool = True,
               earliest_in_batch: bool = True) -> StreamingQuery:
+    """Pass each event on once, the first delivery to arrive; a restart never emits it again.
+
+    With ``earliest_in_batch`` the windows of deliveries are kept in the checkpointed state and each
+    batch writes the events first seen in it (as its own version, so a replayed batch replaces its
+    output). Without it Spark's ``dropDuplicatesWithinWatermark`` keeps any one delivery of a batch.
+    """
     events = file_stream(spark, landing, schema, files_per_batch)
-    deduped = O.dedup_events(events, earliest_in_batch=earliest_in_batch).select("event_id", "timestamp", "host_id", "session_id", "received_at")
-    return _start(deduped, checkpoint, "append", "event_dedup", available_now, path=out)
+    if not earliest_in_batch:
+        return _start(O.dedup_events(events), checkpoint, "append", "event_dedup", available_now,
+                      batch_fn=lambda df, bid: sinks.write_version(df, bid, out))
+    return _start(O.delivery_windows(events), checkpoint, "update", "event_dedup", available_now,
+                  batch_fn=lambda df, bid: sinks.write_version(O.first_arrivals(df), bid, out))
+
+
+def dedup_result(spark: SparkSession, out: str) -> DataFrame:
+    return sinks.read_versions(spark, out).drop(sinks.BATCH_COLUMN)
 
 
 # --- hourly volume --------------------------------------------------------------------------

@@ -49,7 +49,9 @@ def test_dedup_keeps_earliest_arrival_within_a_batch(spark):
     # A re-delivery in a later batch is dropped too, also after a restart.
     write_file(spark, [event("e1", 0, "s1", received_minutes=60)], f"{run}/landing")
     J.dedup_job(spark, f"{run}/landing", schema, f"{run}/out", f"{run}/ck").awaitTermination()
-    out = {r["event_id"]: r["received_at"] for r in spark.read.parquet(f"{run}/out").collect()}
+    rows = J.dedup_result(spark, f"{run}/out").collect()
+    assert len(rows) == 2
+    out = {r["event_id"]: r["received_at"] for r in rows}
     assert set(out) == {"e1", "e2"}
     assert out["e1"] == T0 + dt.timedelta(minutes=5)
 
