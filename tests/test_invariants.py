@@ -33,13 +33,23 @@ def test_session_grain_and_risk_range(spark, sf001):
     assert 0.0 <= lo <= hi <= 100.0
 
 
-def test_result_does_not_depend_on_partitioning(spark, sf001):
+PARTITION_INVARIANT = [
+    events.session_features, events.bounded_evidence, events.hourly_volume, graph.provenance_edges,
+    graph.graph_features, graph.windowed_graph_features, detection.average_precision,
+    detection.threshold_sweep, detection.capacity_threshold, detection.psi_by_feature,
+    sequence.sequence_channel_stats,
+]
+
+
+@pytest.mark.parametrize("fn", PARTITION_INVARIANT, ids=lambda f: f.__name__)
+def test_result_does_not_depend_on_partitioning(spark, data_root, fn):
+    root = f"{data_root}/sf0.001"
     spark.conf.set("spark.sql.shuffle.partitions", "1")
     try:
-        one = spark_rows(events.session_features(spark, sf001))
+        one = spark_rows(fn(spark, root))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
-    eight = spark_rows(events.session_features(spark, sf001))
+    eight = spark_rows(fn(spark, root))
     assert not diff(one, eight)
 
 
