@@ -156,22 +156,26 @@ def _bucket() -> F.Column:
 
 def _recompute_sessions(store: str, compute: Callable[[DataFrame, DataFrame], DataFrame], table: str,
                         columns: list[str] | None):
-    """foreachBatch body: land the batch in the event store, then recompute the sessions it touched.
+    """foreachBatch body over ``delivery_windows`` updates: land the events first delivered in the
+    batch in the event store, then recompute the sessions it touched.
 
     The store is partitioned by batch and by a hash bucket of the session id, so the recomputation
     reads only the buckets the batch touched (at most ``SESSION_BUCKETS`` values) instead of every
     stored event. ``compute(events_of_touched_sessions, touched_ids)`` returns the new rows.
     """
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        landed = batch.where(F.col("session_id").isNotNull())
+    def run(updates: DataFrame, batch_id: int) -> None:
+        spark = updates.sparkSession
+        # First deliveries only, and sessions dropped after de-duplication: an event whose first
+        # delivery has no session belongs to none, whatever later deliveries carry.
+        landed = O.first_arrivals(updates).where(F.col("session_id").isNotNull())
         if columns is not None:
             landed = landed.select(*columns)
         # One file per touched bucket and batch: the store's file count grows with batches, not with
         # batches x tasks.
         landed = landed.withColumn("session_bucket", _bucket()).repartition("session_bucket")
         landed.write.mode("overwrite").partitionBy("session_bucket").parquet(f"{store}/batch_id={int(batch_id)}")
-        written = spark.read.option("basePath", store).parquet(f"{store}/batch_id={int(batch_id)}")
+        # An explicit schema reads an empty batch (no session rows) as an empty table.
+        written = spark.read.schema(landed.schema).parquet(f"{store}/batch_id={int(batch_id)}")
         touched = written.select("session_id").distinct()
         buckets = [r[0] for r in written.select("session_bucket").distinct().collect()]
         if not buckets:
@@ -196,8 +200,8 @@ def window_graph_job(spark: SparkSession, landing: str, schema: StructType, stor
         per_event = E.session_events(events, G.EDGE_INPUT_COLUMNS)
         return G.windowed_graph_features(G.provenance_edges(per_event), length_minutes, slide_minutes)
 
-    stream = file_stream(spark, landing, schema, files_per_batch)
-    return _start(stream, checkpoint, "append", "window_graph_features", available_now,
+    stream = O.delivery_windows(file_stream(spark, landing, schema, files_per_batch), columns=columns)
+    return _start(stream, checkpoint, "update", "window_graph_features", available_now,
                   batch_fn=_recompute_sessions(store, compute, table, columns))
 
 
@@ -219,8 +223,8 @@ def session_merge_job(spark: SparkSession, landing: str, schema: StructType, sto
         per_event = E.session_events(events, S.SESSION_INPUT_COLUMNS)
         return S.session_features_from_events(per_event)
 
-    stream = file_stream(spark, landing, schema, files_per_batch)
-    return _start(stream, checkpoint, "append", "session_merge", available_now,
+    stream = O.delivery_windows(file_stream(spark, landing, schema, files_per_batch), columns=columns)
+    return _start(stream, checkpoint, "update", "session_merge", available_now,
                   batch_fn=_recompute_sessions(store, compute, table, columns))
 
 
