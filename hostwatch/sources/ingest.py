@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hostwatch import schema
 from hostwatch.functions import expressions as X
-from hostwatch.operators.events import one_per_event
 
 
 class MissingColumnsError(ValueError):
@@ -66,19 +65,33 @@ def event_ingest(events: DataFrame, out_dir: str) -> tuple[DataFrame, IngestRepo
     for c in schema.OPTIONAL_COLUMNS:
         if c not in base.columns:
             base = base.withColumn(c, F.lit(None).cast("string"))
+    if "received_at" not in base.columns:
+        base = base.withColumn("received_at", F.lit(None).cast("timestamp"))
     tagged = base.withColumn("_reason", rejection_reason(base))
     spark = events.sparkSession
+    seen = Observation("event_ingest")
+    observed = tagged.observe(seen, F.count(F.lit(1)).alias("rows_read"), F.count("_reason").alias("rejected"))
     quarantine_path = f"{out_dir}/quarantine"
-    tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason").write.mode("overwrite").parquet(quarantine_path)
-    accepted = bounded(tagged.where(F.col("_reason").isNull()).drop("_reason"))
-    clean = one_per_event(accepted).select(*schema.EVENT_COLUMNS, "received_at", "delivery_count")
+    observed.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason").write.mode(
+        "overwrite").parquet(quarantine_path)
+    counts = seen.get
+    # One aggregation over all deliveries: the earliest accepted delivery of each event, whether any
+    # delivery was accepted, and how many rows were delivered for it (rejected ones included).
+    accepted = F.col("_reason").isNull()
+    others = [c for c in tagged.columns if c not in ("event_id", "_reason")]
+    collapsed = tagged.groupBy("event_id").agg(
+        F.min_by(F.struct(*others), F.struct((~accepted).alias("_rejected"), F.col("received_at"))).alias("_e"),
+        F.max(accepted.cast("int")).alias("_any_accepted"),
+        F.count(F.lit(1)).alias("delivery_count"))
+    kept = collapsed.where(F.col("_any_accepted") == 1).select("event_id", "_e.*", "delivery_count")
+    clean = bounded(kept).select(*schema.EVENT_COLUMNS, "received_at", "delivery_count")
     clean_path = f"{out_dir}/events"
     clean.write.mode("overwrite").parquet(clean_path)
     written = spark.read.parquet(clean_path)
-    rejected = spark.read.parquet(quarantine_path).count()
-    agg = written.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("delivery_count"), F.lit(0)).alias("rows")).first()
+    events_written = written.count()
+    rows_read, rejected = int(counts["rows_read"]), int(counts["rejected"])
     report = IngestReport(
-        rows_read=int(agg["rows"]) + int(rejected), accepted_rows=int(agg["rows"]), rejected_rows=int(rejected),
-        collapsed_rows=int(agg["rows"]) - int(agg["n"]), events_written=int(agg["n"]))
-    spark.createDataFrame([report.__dict__]).coalesce(1).write.mode("overwrite").json(f"{out_dir}/report")
+        rows_read=rows_read, accepted_rows=rows_read - rejected, rejected_rows=rejected,
+        collapsed_rows=rows_read - rejected - events_written, events_written=events_written)
+    spark.createDataFrame([report.__dict__]).write.mode("overwrite").json(f"{out_dir}/report")
     return written, report
