@@ -43,7 +43,7 @@ def window_blocks(items: DataFrame, size: int, most: int) -> Iterator[Windows]:
     block: Windows = defaultdict(set)
     rows = items.where("item_id is not null").select(F.col("item_id").cast("string"), X.utf8())
     for item, text in rows.toLocalIterator():
-        for window in item_windows(X.terms(bytes(text)), size):
+        for window in item_windows(X.TERMS.words(bytes(text)), size):
             block[window].add(item)
         if len(block) >= most:
             yield dict(block)
@@ -64,10 +64,10 @@ def document_frequencies(docs: DataFrame, wanted: dict[int, np.ndarray]) -> dict
         counts = {size: np.zeros(len(values), np.int64) for size, values in shared.value.items()}
         for batch in X.slices(batches):
             for text in batch.column(0).to_pylist():
-                words = X.word_hashes(X.terms(text))
+                words = X.TERMS.hashes(text)
                 for size, values in shared.value.items():
                     at, found = found_in(values, shingles(words, size))
-                    counts[size][np.unique(at[found])] += 1
+                    counts[size][X.distinct(at[found])] += 1
         for size, seen in counts.items():
             some = np.flatnonzero(seen)
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), size)), pa.array(some), pa.array(seen[some])], ["size", "at", "docs"])
@@ -88,19 +88,20 @@ class WindowIndex:
         self.by_shingle: dict[int, dict[int, list[tuple[int, int]]]] = {size: defaultdict(list) for size in counts}
         for number, (window, _) in enumerate(self.windows):
             size = min(SHINGLE_WORDS, len(window))
-            own = shingles(X.word_hashes(list(window)), size).tolist()
+            own = shingles(X.TERMS.hashes(b" ".join(window)), size).tolist()
             seen = [counts[size].get(shingle, 0) for shingle in own]
             if min(seen):
                 at = min(range(len(own)), key=lambda k: (seen[k], own[k], k))
                 self.by_shingle[size][own[at]].append((number, at))
         self.keys = {size: np.array(sorted(found), np.uint64) for size, found in self.by_shingle.items()}
 
-    def occurrences(self, words: list[bytes]) -> Iterator[tuple[int, int, tuple[str, ...]]]:
+    def occurrences(self, text: bytes, hashes: np.ndarray) -> Iterator[tuple[int, int, tuple[str, ...]]]:
         """First and last word of each window found in a document, and its items."""
-        hashes = X.word_hashes(words)
+        words: list[bytes] = []
         for size, keys in self.keys.items():
             own = shingles(hashes, size)
             for place in np.flatnonzero(found_in(keys, own)[1]).tolist():
+                words = words or X.TERMS.words(text)
                 for number, offset in self.by_shingle[size][int(own[place])]:
                     window, items = self.windows[number]
                     start = place - offset
@@ -112,7 +113,7 @@ def window_index(docs: DataFrame, windows: Windows) -> Broadcast:
     hashes = defaultdict(list)
     for window in windows:
         size = min(SHINGLE_WORDS, len(window))
-        hashes[size].append(shingles(X.word_hashes(list(window)), size))
+        hashes[size].append(shingles(X.TERMS.hashes(b" ".join(window)), size))
     counts = document_frequencies(docs, {size: np.unique(np.concatenate(h)) for size, h in hashes.items()})
     return docs.sparkSession.sparkContext.broadcast(WindowIndex(windows, counts))
 
@@ -144,9 +145,9 @@ def find_benchmark_windows(docs: DataFrame, items: DataFrame, window_words: int
             for batch in X.slices(batches):
                 sizes, spans, items = [], [], []
                 for text, old_spans, old_items in zip(*(batch.column(c).to_pylist() for c in (1, 3, 4))):
-                    words = X.terms(text)
-                    found = list(index.value.occurrences(words)) if index else []
-                    sizes.append(len(words))
+                    hashes = X.TERMS.hashes(text)
+                    found = list(index.value.occurrences(text, hashes)) if index else []
+                    sizes.append(len(hashes))
                     spans.append([{"first": a, "last": b} for a, b in merged_spans(
                         [(s["first"], s["last"]) for s in old_spans] + [(a, b) for a, b, _ in found])])
                     items.append(sorted({*old_items, *(item for *_, own in found for item in own)}))

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from hostwatch.llm import ftrl
 from hostwatch.llm import texts as X
@@ -89,7 +90,7 @@ def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[list[str], np.
     shared = docs.sparkSession.sparkContext.broadcast(idf)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [(X.xxh3_64_intdigest(text), lang, text) for b in batches for lang, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist())]
+        rows = [(xxh3_64_intdigest(text), lang, text) for b in batches for lang, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist())]
         rows.sort()  # by digest, so that the order does not depend on the partitions
         langs = sorted({lang for _, lang, _ in rows})
         known = [(*tf_idf(ngram_counts(text), shared.value), langs.index(lang)) for _, lang, text in rows]

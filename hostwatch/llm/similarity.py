@@ -25,6 +25,7 @@ from xxhash import xxh3_64_intdigest
 
 from hostwatch.llm import texts as X
 from hostwatch.llm.components import components
+from hostwatch.llm.texts import saved
 from hostwatch.sources import tables as T
 
 SHINGLE_WORDS = 5
@@ -32,6 +33,8 @@ SHINGLE_WORDS = 5
 LINKS = "7 * overlap >= 3 * (n + other_n)"
 #: Most frequent shingles, which come last in the order of rarity.
 FREQUENT = 100_000
+#: Rows up to which a table is broadcast in a join, some 50 MB.
+BROADCAST_ROWS = 1_000_000
 #: Shingles that a task counts at once.
 COUNTED_AT_ONCE = 2_000_000
 #: Rounds that connect sets by way of one set per column, before all remaining pairs are formed.
@@ -43,8 +46,8 @@ def shingle_set(text: bytes) -> np.ndarray:
 
     Hashes have 64 bits: among the shingles of two documents a false match has a chance below 1e-12.
     """
-    words = text.lower().split()
-    return np.unique(X.window_hashes(X.word_hashes(words), tuple(range(min(SHINGLE_WORDS, len(words)))))) if words else np.zeros(0, np.uint64)
+    words = X.LOWER_WORDS.hashes(text)
+    return X.distinct(X.window_hashes(words, tuple(range(min(SHINGLE_WORDS, len(words)))))) if len(words) else words
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -81,7 +84,9 @@ def signatures(docs: DataFrame) -> DataFrame:
 def frequent_shingles(docs: DataFrame, keep: int = FREQUENT) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles, sorted, with their counts; each task leaves out what it saw under three times."""
     def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
-        values, counts = np.unique(np.concatenate(sets), return_counts=True)
+        every = np.sort(np.concatenate(sets))
+        starts = np.flatnonzero(np.r_[True, every[1:] != every[:-1]]) if len(every) else np.zeros(0, np.int64)
+        values, counts = every[starts], np.diff(np.r_[starts, len(every)])
         often = counts > 2
         return pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])], ["shingle", "docs"])
 
@@ -159,6 +164,11 @@ def shared_incidence(docs: DataFrame) -> DataFrame:
     return dealt.groupBy("block").applyInArrow(shared, "shingle bigint, node bigint, n bigint, place bigint")
 
 
+def _small(df: DataFrame) -> DataFrame:
+    """Broadcast a table in a join if it has few enough rows; else Spark shuffles both sides."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def _overlaps(columns: DataFrame, others: DataFrame, once: F.Column) -> DataFrame:
     """Pairs of sets from two halves of the matrix whose overlap reaches the bound that their sizes set."""
     other = others.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "place", "label")))
@@ -168,7 +178,7 @@ def _overlaps(columns: DataFrame, others: DataFrame, once: F.Column) -> DataFram
         (F.col("label") != F.col("other_label")) & once & (least <= F.least(own, theirs))
         & (F.col("place") < own - least + bound) & (F.col("other_place") < theirs - least + bound))
     return (pairs.groupBy(F.least("node", "other_node").alias("u"), F.greatest("node", "other_node").alias("v"))
-            .agg(F.count("*").alias("common"), F.first(bound).alias("bound")).where("common >= bound").select("u", "v"))
+            .agg(F.count("*").alias("common"), F.min(bound).alias("bound")).where("common >= bound").select("u", "v"))
 
 
 def star_pairs(matrix: DataFrame, turn: int) -> DataFrame:
@@ -178,36 +188,47 @@ def star_pairs(matrix: DataFrame, turn: int) -> DataFrame:
     return _overlaps(matrix, hubs, F.lit(True))
 
 
+def open_columns(matrix: DataFrame, labels: DataFrame) -> DataFrame:
+    """The matrix with the components found so far, without columns whose sets are all connected."""
+    labelled = matrix.drop("label").join(_small(labels), "node", "left").withColumn("label", F.coalesce("label", "node"))
+    still_open = labelled.groupBy("shingle").agg(F.min("label").alias("one"), F.max("label").alias("other")).where("one != other")
+    return labelled.join(still_open.select("shingle"), "shingle", "left_semi")
+
+
 def remaining_pairs(matrix: DataFrame) -> DataFrame:
     """All pairs of sets that aren't connected yet; a column's largest component is never paired with itself."""
     sizes = matrix.groupBy("shingle", "label").agg(F.count("*").alias("sets"))
-    main = sizes.groupBy("shingle").agg(F.max_by("label", F.struct("sets", "label")).alias("main"), F.count("*").alias("labels"))
-    open_columns = matrix.join(main.where("labels > 1").drop("labels"), "shingle")
+    main = sizes.groupBy("shingle").agg(F.max_by("label", F.struct("sets", "label")).alias("main"))
     once = (F.col("other_label") == F.col("main")) | (F.col("node") < F.col("other_node"))
-    return _overlaps(open_columns.where("label != main"), matrix, once)
+    return _overlaps(matrix.join(main, "shingle").where("label != main"), matrix, once)
 
 
 def shingle_sets(docs: DataFrame, keys: DataFrame, matrix: DataFrame) -> DataFrame:
-    """``node`` and its whole set ``shingles``, of sets with enough entries in the matrix to link with any."""
+    """``node`` and its whole set ``shingles``, of sets with enough entries in the matrix to link with any.
+
+    A set may come twice if rows share an id.
+    """
     able = matrix.groupBy("node").agg(F.count("*").alias("entries"), F.first("n").alias("n")).where(
         "entries >= 1 + floor(ceil(0.75 * n) / 16)").select("node")
-    chosen = keys.join(able, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    chosen = keys.join(able, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in X.slices(batches):
-            sets = list(map(shingle_set, batch.column(1).to_pylist()))
+            sets = [s for s in map(shingle_set, batch.column(0).to_pylist()) if len(s)]
             ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
-            values = pa.array(np.concatenate(sets).view(np.int64))
-            found = pa.array([np.uint64(set_key(s)).view(np.int64) for s in sets], pa.int64())
-            keep = pa.compute.equal(found, batch.column(0))  # rows that share an id may hold another text
-            yield pa.RecordBatch.from_arrays([found, pa.ListArray.from_arrays(ends, values)], ["node", "shingles"]).filter(keep)
+            values = pa.array(np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64))
+            nodes = pa.array([np.uint64(set_key(s)).view(np.int64) for s in sets], pa.int64())
+            yield pa.RecordBatch.from_arrays([nodes, pa.ListArray.from_arrays(ends, values)], ["node", "shingles"])
 
-    texts = docs.select("doc_id", X.utf8().alias("text")).join(chosen, "doc_id").select("node", "text")
-    return texts.mapInArrow(run, "node bigint, shingles array<bigint>").dropDuplicates(["node"])
+    texts = docs.select("doc_id", X.utf8().alias("text")).join(_small(chosen), "doc_id").select("text")
+    return texts.mapInArrow(run, "node bigint, shingles array<bigint>")
 
 
-def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def linked(pairs: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
     """The pairs that link, by their exact overlap."""
+    pairs = saved(pairs, folder, "pairs")
+    used = _small(pairs.select(F.col("u").alias("node")).union(pairs.select("v")).distinct())
+    sets = sets.join(used, "node", "left_semi")
     one = sets.select(F.col("node").alias("u"), F.col("shingles").alias("a"))
     two = sets.select(F.col("node").alias("v"), F.col("shingles").alias("b"))
     return (pairs.join(one, "u").join(two, "v")
@@ -223,19 +244,18 @@ def similar_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
     one, else to none. Side tables go below ``folder``, by default a new one in the shared storage.
     """
     folder = folder or T.new_run_dir(docs.sparkSession, "similarity")
-    keys = X.saved(signatures(docs), folder, "signatures")
-    matrix = X.saved(shared_incidence(docs), folder, "matrix")
-    sets = X.saved(shingle_sets(docs, keys.where("doc_id is not null"), matrix), folder, "sets")
-    matrix = matrix.join(sets.select("node"), "node", "left_semi")
-    links, labels = None, None
+    keys = saved(signatures(docs), folder, "signatures")
+    matrix = saved(shared_incidence(docs), folder, "matrix")
+    sets = saved(shingle_sets(docs, keys.where("doc_id is not null"), matrix), folder, "sets")
+    matrix, links, labels = matrix.withColumn("label", F.col("node")), None, None
     for turn in range(STAR_ROUNDS + 1):
-        known = matrix.withColumn("label", F.col("node")) if labels is None else matrix.join(labels, "node", "left").withColumn(
-            "label", F.coalesce("label", "node"))
-        pairs = star_pairs(known, turn) if turn < STAR_ROUNDS else remaining_pairs(known)
-        found = X.saved(linked(pairs, sets), folder, f"links_{turn}")
+        if labels is not None:
+            matrix = saved(open_columns(matrix, labels), folder, f"matrix_{turn}")
+        pairs = star_pairs(matrix, turn) if turn < STAR_ROUNDS else remaining_pairs(matrix)
+        found = saved(linked(pairs, sets, f"{folder}/turn_{turn}"), folder, f"links_{turn}")
         links = found if links is None else links.union(found)
         labels = components(links, f"{folder}/components_{turn}")
-    members = keys.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    members = keys.join(_small(labels), "node", "left").withColumn("label", F.coalesce("label", "node"))
     first = members.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return members.join(first, "label", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))

@@ -1,29 +1,27 @@
 """Shared pieces of the text operators: batches of UTF-8 text, word hashes, samples and side tables.
 
-Word rules work on UTF-8 bytes. ``bytes.lower`` changes A-Z only and ``bytes.split`` cuts at space and
-\\t to \\r, so both equal the rules stated on characters and run in C without decoding a text.
+Word rules are stated for ASCII characters and leave all others alone. UTF-8 keeps the two apart, so the rules
+work on bytes and no text is decoded.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from hostwatch.sources import tables as T
 
 #: Rows that a task turns into results at once, which bounds the memory of its outputs.
 SLICE_ROWS = 512
 
-#: Maps everything outside digits, letters and non-ASCII bytes to a space, and A-Z to a-z.
-_TERM_BYTES = bytes(b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else
-                    b + 32 if chr(b).isupper() else 32 for b in range(256))
-
 _ODD = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)
+#: Longer texts are hashed in parts, cut between words.
+_PART_BYTES = 1 << 20
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -51,15 +49,6 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterato
             yield batch.slice(at, rows)
 
 
-def terms(text: bytes) -> list[bytes]:
-    """Words of digits, letters and non-ASCII characters, A-Z lower-cased."""
-    return text.translate(_TERM_BYTES).split()
-
-
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-
-
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finaliser of splitmix64)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -67,6 +56,64 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+class WordRule:
+    """Which bytes of a text make up words, and whether A-Z counts as a-z."""
+
+    def __init__(self, separators: str, lower: bool):
+        fold = bytes(range(256)).lower() if lower else bytes(range(256))
+        self._as_words = bytes(32 if chr(b) in separators else fold[b] for b in range(256))
+        self._inside = np.array([chr(b) not in separators for b in range(256)])
+        self._values = mixed(np.frombuffer(fold, np.uint8).astype(np.uint64) + np.uint64(1))
+
+    def words(self, text: bytes) -> list[bytes]:
+        return text.translate(self._as_words).split()
+
+    def hashes(self, text: bytes) -> np.ndarray:
+        """A hash for each word: the sum of its bytes' values times the powers of an odd number.
+
+        Running sums over the whole text give all words at once, without making an object of any.
+        """
+        if len(text) > _PART_BYTES:
+            codes = np.frombuffer(text, np.uint8)
+            gaps = np.flatnonzero(~self._inside[codes[_PART_BYTES:]])[:1]
+            if len(gaps):
+                cut = _PART_BYTES + int(gaps[0])
+                return np.concatenate([self._hashes(text[:cut]), self.hashes(text[cut:])])
+        return self._hashes(text)
+
+    def _hashes(self, text: bytes) -> np.ndarray:
+        codes = np.frombuffer(text, np.uint8)
+        inside = np.zeros(len(codes) + 2, bool)
+        inside[1:-1] = self._inside[codes]
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        starts, ends = edges[::2], edges[1::2]
+        powers, inverses = _powers(1 << max(16, len(codes).bit_length()))
+        sums = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(self._values[codes] * powers[:len(codes)], out=sums[1:])
+        return mixed((sums[ends] - sums[starts]) * inverses[starts])
+
+
+@lru_cache(maxsize=2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse, modulo 2**64."""
+    base = _ODD[0]
+    return tuple(np.cumprod(np.r_[np.uint64(1), np.full(size, factor, np.uint64)], dtype=np.uint64) for factor in (base, pow(base, -1, 1 << 64)))
+
+
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+#: Words between white space, as they stand or with A-Z as a-z.
+WORDS = WordRule(WHITE_SPACE, lower=False)
+LOWER_WORDS = WordRule(WHITE_SPACE, lower=True)
+#: Words of digits, letters and non-ASCII characters, with A-Z as a-z.
+TERMS = WordRule("".join(chr(b) for b in range(128) if not chr(b).isalnum()), lower=True)
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for 64-bit hashes sorting is several times faster than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]]] if len(values) else values
+
+
 def window_hashes(words: np.ndarray, offsets: tuple[int, ...]) -> np.ndarray:
     """A hash for each window of word hashes, made of the words at ``offsets`` from its start."""
     n = max(0, len(words) - offsets[-1])

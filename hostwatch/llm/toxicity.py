@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from hostwatch.llm import ftrl
 from hostwatch.llm import texts as X
@@ -25,9 +26,9 @@ THRESHOLD = 0.3
 
 def features(text: bytes) -> np.ndarray:
     """Numbers of the distinct features of a whole text; how often one occurs does not count."""
-    words = X.word_hashes(X.terms(text))
+    words = X.TERMS.hashes(text)
     hashes = [X.window_hashes(words, gram) + np.uint64(k) for k, gram in enumerate(GRAMS)]
-    return np.unique(np.concatenate(hashes) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
+    return X.distinct(np.concatenate(hashes) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[np.ndarray, np.ndarray]:
@@ -42,7 +43,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [(label, text) for b in batches for label, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist())]
-        rows.sort(key=lambda r: X.xxh3_64_intdigest(r[1]))  # the order must not depend on the partitions
+        rows.sort(key=lambda r: xxh3_64_intdigest(r[1]))  # the order must not depend on the partitions
         weights = ftrl.train([(features(text), 1.0, label) for label, text in rows], 1 << FEATURE_BITS, 1, PASSES, PENALTIES)[:, 0]
         at = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(weights[at])], ["feature", "weight"])
