@@ -11,7 +11,7 @@ ranges of ids. A document is found through the file statistics of ``doc_id``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -73,13 +73,9 @@ def token_at(levels: list[Level], position: int) -> int | None:
 
 
 @lru_cache(maxsize=2)
-def _chunk_ids(data: bytes):
-    """Encodes one text to little-endian unsigned 32-bit ids, through a table of distinct chunks."""
-    tokenizer = V.loaded_tokenizer(data)
-    chunks = V.ChunkTable(lambda chunk: np.array(tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes())
-    if V.chunk_rule(data) != "space":
-        return chunks._encode
-    return lambda text: b"".join(map(chunks.__getitem__, V.spaced_chunks(text)))
+def text_encoder(data: bytes) -> Callable[[str], bytes]:
+    """One encoder per tokenizer and Python worker, so that its table lasts from task to task."""
+    return V.byte_level_encoder(data)
 
 
 def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, end_id: int = END_ID) -> None:
@@ -92,7 +88,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, end_id: int =
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, shard, start = _chunk_ids(data.value), TaskContext.get().partitionId(), 0
+        encode, shard, start = text_encoder(data.value), TaskContext.get().partitionId(), 0
         for batch in X.slices(batches):
             ids = [np.frombuffer(encode(text or "") + end, "<u4") for text in batch.column(1).to_pylist()]
             ends = start + np.cumsum([0, *map(len, ids)], dtype=np.int64)

@@ -58,9 +58,9 @@ def host_edges(pages: DataFrame) -> DataFrame:
              .groupBy("source", "target").agg(F.count("*").alias("weight")))
     hosts = pages.select("host").distinct().union(links.select("target")).distinct()
     labels = F.split("host", r"\.")
-    above = hosts.select(F.explode(F.transform(F.sequence(F.lit(0), F.size(labels) - 2), lambda k: F.struct(
+    above = hosts.where(F.size(labels) > 2).select(F.explode(F.transform(F.sequence(F.lit(0), F.size(labels) - 3), lambda k: F.struct(
         F.array_join(F.slice(labels, k + 1, F.size(labels)), ".").alias("source"),
-        F.array_join(F.slice(labels, k + 2, F.size(labels)), ".").alias("target")))).alias("edge")).select("edge.*").where("target like '%.%'").distinct()
+        F.array_join(F.slice(labels, k + 2, F.size(labels)), ".").alias("target")))).alias("edge")).select("edge.*").distinct()
     both = above.union(above.select("target", "source")).withColumn("weight", F.lit(1))
     return links.union(both).groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 

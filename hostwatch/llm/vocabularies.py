@@ -13,14 +13,24 @@ import re
 from collections.abc import Callable
 from functools import lru_cache
 
+import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 #: Distinct chunks that a Python worker keeps, about 200 bytes each; a full table starts anew.
-TABLE_CHUNKS = 600_000
+TABLE_CHUNKS = 1_000_000
 
 _CUT = re.compile(r"(?= \S)")
 _WHITE_AFTER_SPACE = re.compile(r" (?:\s|$)")
+#: A word of Latin letters at the start of a chunk, up to its end or an ASCII character that is no letter.
+_LATIN_WORD = re.compile(r" ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+(?=[\x00-\x40\x5B-\x60\x7B-\x7F]|$)")
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: itself if it prints, else one from 256 on."""
+    prints = [b for b in range(256) if 33 <= b <= 126 or (b >= 161 and b != 173)]
+    others = [b for b in range(256) if b not in prints]
+    return {b: chr(b) for b in prints} | {b: chr(256 + k) for k, b in enumerate(others)}
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -93,3 +103,28 @@ def spaced_chunks(text: str) -> list[str]:
     if "\0" in text or _WHITE_AFTER_SPACE.search(text):
         return _CUT.split(text)
     return text.replace(" ", "\0 ").split("\0")
+
+
+def byte_level_encoder(data: bytes) -> Callable[[str], bytes]:
+    """Encodes texts to little-endian unsigned 32-bit ids, through a table of distinct chunks.
+
+    A word of Latin letters is one token candidate for every byte-level pattern, so it goes straight to the
+    tokenizer's merges; what follows it in its chunk is looked up by itself.
+    """
+    tokenizer = loaded_tokenizer(data)
+    merges, letters = tokenizer.model, byte_letters()
+
+    def packed(ids: list[int]) -> bytes:
+        return np.array(ids, "<u4").tobytes()
+
+    def encode(chunk: str) -> bytes:
+        word = _LATIN_WORD.match(chunk)
+        if not word:
+            return packed(tokenizer.encode(chunk, add_special_tokens=False).ids)
+        ids = packed([t.id for t in merges.tokenize(word[0].encode().decode("latin-1").translate(letters))])
+        return ids + chunks[chunk[word.end():]] if word.end() < len(chunk) else ids
+
+    if chunk_rule(data) != "space":
+        return lambda text: packed(tokenizer.encode(text, add_special_tokens=False).ids)
+    chunks = ChunkTable(encode)
+    return lambda text: b"".join(map(chunks.__getitem__, spaced_chunks(text)))
