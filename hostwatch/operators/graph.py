@@ -94,7 +94,7 @@ def node_id(node: str | Column) -> Column:
     16 bytes instead. Two distinct names of one graph share a key with probability about 2^-128.
     """
     c = F.col(node) if isinstance(node, str) else node
-    return F.concat(_long_bytes(F.xxhash64(c)), _long_bytes(F.xxhash64(c, F.lit("hostwatch-node"))))
+    return F.concat(_long_bytes(F.xxhash64(c)), _long_bytes(F.xxhash64(F.lit("hostwatch-node"), c)))
 
 
 def _long_bytes(v: Column) -> Column:

@@ -51,6 +51,22 @@ class LogisticModel:
                              list(row["scale"]), float(thr))
 
 
+def score_with_models(sessions: DataFrame, models: DataFrame) -> DataFrame:
+    """``session_id, label, model_id, score, threshold`` of each session under each model row.
+
+    The models stay a table: each session is a map from feature name to value, in which a model finds its own
+    features. Every session meets every model, as many rows as the comparison has.
+    """
+    names = [c for c, kind in sessions.dtypes if kind in ("int", "bigint", "double", "float")]
+    values = F.create_map(*[x for c in names for x in (F.lit(c), F.col(c).cast("double"))])
+    terms = F.transform("feature_names", lambda name, i: F.element_at("weights", i + 2) * (
+        (F.element_at("_x", name) - F.element_at("mean", i + 1)) / F.element_at("scale", i + 1)))
+    linear = F.aggregate(terms, F.element_at("weights", 1), lambda total, term: total + term)
+    return sessions.select("session_id", "label", values.alias("_x")).crossJoin(
+        models.select("model_id", "feature_names", "weights", "mean", "scale", "threshold")).select(
+        "session_id", "label", "model_id", X.sigmoid_clipped(linear).alias("score"), "threshold")
+
+
 def standardisation(train: DataFrame, features: list[str], floor: float = 1e-9) -> tuple[list[float], list[float]]:
     """Training means and population standard deviations (below ``floor`` replaced by 1); one pass."""
     aggs = []

@@ -1,10 +1,10 @@
 """Exact global ranking and quantiles without a single-partition window.
 
 A plain ``row_number().over(Window.orderBy(...))`` moves every row into one task. Here rows are
-range-partitioned on the full ordering key (balanced by sampling, so one hot value cannot pile
-up: ties are broken by the remaining key columns), numbered inside each partition, and shifted by
-the sizes of all earlier partitions. The offsets table has one row per (partition, group), a size
-bounded by the shuffle-partition count times the number of groups, never by the data.
+range-partitioned on the full ordering key (ties are broken by the remaining key columns, so one hot
+value cannot pile up), sorted and numbered inside each partition, and written once. Ranks are then the
+written numbers, shifted by the sizes of all earlier partitions. As the numbers are read back and never
+derived again, ranks do not depend on how Spark plans the rest.
 """
 
 from __future__ import annotations
@@ -12,6 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hostwatch.sources.tables import new_run_dir
+
+#: Bits of ``monotonically_increasing_id`` that number the rows of a partition.
+ROW_BITS = 33
+
 
 def _sort_col(c: str | Column) -> Column:
     return F.col(c).asc() if isinstance(c, str) else c
@@ -32,26 +37,31 @@ def ordinal_rank(
     group = list(group or [])
     running = list(running or [])
     keys = [F.col(g).asc() for g in group] + [_sort_col(c) for c in order]
-    parts = df.repartitionByRange(*keys).withColumn("_pid", F.spark_partition_id())
-    local_w = Window.partitionBy("_pid", *group).orderBy(*[_sort_col(c) for c in order])
-    numbered = parts.withColumn("_local", F.row_number().over(local_w))
-    for c in running:
-        numbered = numbered.withColumn(f"_local_{c}", F.sum(c).over(local_w.rowsBetween(Window.unboundedPreceding, 0)))
+    # The id holds the partition above and the row's number within it below ROW_BITS.
+    numbered = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_id", F.monotonically_increasing_id())
+    path = f"{new_run_dir(df.sparkSession, 'ranking')}/numbered"
+    numbered.write.parquet(path)
+    parts = df.sparkSession.read.schema(numbered.schema).parquet(path).withColumns(
+        {"_pid": F.shiftright("_id", ROW_BITS), "_row": F.col("_id").bitwiseAND((1 << ROW_BITS) - 1)})
     sizes = parts.groupBy("_pid", *group).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_s_{c}") for c in running]
+        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"), *[F.sum(c).alias(f"_s_{c}") for c in running]
     )
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
-        "_pid", *group,
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
+        "_pid", *group, (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_off"),
         *[F.coalesce(F.sum(f"_s_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in running],
     )
-    out = numbered.join(F.broadcast(offsets), on=["_pid", *group], how="inner")
-    out = out.withColumn(rank_col, (F.col("_off") + F.col("_local")).cast("bigint"))
     for c in running:
-        out = out.withColumn(f"{c}_cum", F.col(f"_off_{c}") + F.col(f"_local_{c}"))
-    drop = ["_pid", "_local", "_off", *[f"_local_{c}" for c in running], *[f"_off_{c}" for c in running]]
-    return out.drop(*drop)
+        so_far = Window.partitionBy("_pid", *group).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+        parts = parts.withColumn(f"{c}_cum", F.sum(c).over(so_far))
+    # Offsets have a row per partition and group, however many rows there are. Groups may be NULL.
+    same = F.col("a._pid") == F.col("b._pid")
+    for g in group:
+        same = same & F.col(f"a.{g}").eqNullSafe(F.col(f"b.{g}"))
+    joined = parts.alias("a").join(F.broadcast(offsets.alias("b")), same)
+    return joined.select(
+        *[F.col(f"a.{c}") for c in df.columns], (F.col("_row") + F.col("_off")).cast("bigint").alias(rank_col),
+        *[(F.col(f"a.{c}_cum") + F.col(f"_off_{c}")).alias(f"{c}_cum") for c in running])
 
 
 def quantiles(
@@ -67,25 +77,22 @@ def quantiles(
     """
     group = list(group or [])
     vals = df.select(*group, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ranked = ordinal_rank(vals, ["_v"], group=group, rank_col="_r")
-    counts = vals.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    wanted = counts.select(
-        *group, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("q")
-    ).select(
-        *group, "q", "_n",
-        (F.col("q") * (F.col("_n") - 1)).alias("_pos"),
-    ).select(
-        *group, "q",
-        (F.floor("_pos") + 1).cast("bigint").alias("_lo"),
-        F.least(F.floor("_pos") + 2, F.col("_n")).cast("bigint").alias("_hi"),
-        (F.col("_pos") - F.floor("_pos")).alias("_frac"),
-    )
-    needed = wanted.select(*group, F.explode(F.array("_lo", "_hi")).alias("_r")).distinct()
-    picked = ranked.join(F.broadcast(needed), on=[*group, "_r"], how="inner").select(*group, "_r", "_v")
-    lo = picked.withColumnRenamed("_r", "_lo").withColumnRenamed("_v", "_vlo")
-    hi = picked.withColumnRenamed("_r", "_hi").withColumnRenamed("_v", "_vhi")
-    out = wanted.join(lo, on=[*group, "_lo"]).join(hi, on=[*group, "_hi"])
-    return out.select(
-        *group, "q",
-        (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("quantile"),
-    )
+    # Each distinct value is one row with its count, so a value that most rows share weighs no more than others.
+    distinct = vals.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    reached = ordinal_rank(distinct, ["_v"], group=group, running=["_n"], rank_col="_r")
+    position = F.col("q") * (F.col("_total") - 1)
+    wanted = distinct.groupBy(*group).agg(F.sum("_n").alias("_total")).select(
+        *group, "_total", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("q")
+    ).select(*group, "q", (position - F.floor(position)).alias("_frac"), (F.floor(position) + 1).alias("_lo"),
+             F.least(F.floor(position) + 2, F.col("_total")).alias("_hi"))
+    same = F.lit(True)
+    for g in group:
+        same = same & F.col(f"a.{g}").eqNullSafe(F.col(f"b.{g}"))
+
+    def holds(rank: str) -> Column:
+        return (F.col(rank) <= F.col("_n_cum")) & (F.col(rank) > F.col("_n_cum") - F.col("_n"))
+
+    found = reached.alias("a").join(F.broadcast(wanted.alias("b")), same & (holds("_lo") | holds("_hi")))
+    low, high = F.max(F.when(holds("_lo"), F.col("_v"))), F.max(F.when(holds("_hi"), F.col("_v")))
+    return found.groupBy(*[F.col(f"b.{g}") for g in group], "q").agg(
+        (low + (high - low) * F.first("_frac")).alias("quantile"))

@@ -187,6 +187,9 @@ def filtered_sessions(sessions: DataFrame, scenarios: list[str], hosts: list[str
                                        F.col("event_count").alias("events"))
 
 
+EVIDENCE_COLUMNS = ["timestamp", "step", "process", "event_type", "target", "mitre_technique"]
+
+
 def session_evidence(events: DataFrame, session_id: str) -> DataFrame:
     """One session's events in order (timestamp, step, event_id) with a 1-based seq."""
     one = events.where(F.col("session_id") == F.lit(session_id))

@@ -12,16 +12,32 @@ from hostwatch.operators import sessions as S
 from hostwatch.operators.logistic import LogisticModel
 from hostwatch.sources import tables as T
 
-MAX_MODEL_ROWS = 1000
-
-
 def raw_events(spark: SparkSession, root: str) -> DataFrame:
     return T.host_events(spark, root)
 
 
-def unique_events(spark: SparkSession, root: str) -> DataFrame:
-    """host_events with one row per event_id (the earliest delivery)."""
-    return E.one_per_event(raw_events(spark, root)).drop("delivery_count")
+def unique_events(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """host_events with one row per event_id (the earliest delivery).
+
+    Name the ``columns`` a job needs: the kept delivery is carried as one value, so the optimiser cannot
+    drop any column from the scan and the shuffle by itself.
+    """
+    events = raw_events(spark, root)
+    if columns is not None:
+        events = events.select(*dict.fromkeys(["event_id", "received_at", *columns]))
+    return E.one_per_event(events).drop("delivery_count")
+
+
+def events_of_session(spark: SparkSession, root: str, session_id: str | None, columns: list[str]) -> DataFrame:
+    """One row per event of one session, without shuffling the other sessions' events.
+
+    A filter in the scan finds the session's event ids. Only their deliveries are then collapsed, those that
+    name another session included, since the earliest one decides where an event belongs.
+    """
+    events = raw_events(spark, root)
+    ids = events.where(F.col("session_id") == F.lit(session_id)).select("event_id").distinct()
+    own = events.select(*dict.fromkeys(["event_id", "received_at", "session_id", *columns])).join(ids, "event_id", "left_semi")
+    return E.one_per_event(own).drop("delivery_count").where(F.col("session_id") == F.lit(session_id))
 
 
 def sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -59,27 +75,14 @@ def run_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return out_dir if out_dir else T.new_run_dir(spark, job)
 
 
-def model_rows(spark: SparkSession, root: str) -> list:
-    """All frozen detector rows (a fixed-size dimension table, size checked before collecting)."""
-    models = T.detector_models(spark, root)
-    rows = models.limit(MAX_MODEL_ROWS + 1).collect()
-    if len(rows) > MAX_MODEL_ROWS:
-        raise ValueError("detector_models is larger than a model dimension table should be")
-    return rows
-
-
 def choose_model(spark: SparkSession, root: str, model_id: int | None = None):
     """The chosen detector row: by id, or the highest version of the flat session model."""
-    rows = model_rows(spark, root)
-    if model_id is not None:
-        hit = [r for r in rows if r["model_id"] == model_id]
-        if not hit:
-            raise KeyError(f"no detector model {model_id}")
-        return hit[0]
-    flat = [r for r in rows if r["model_name"] == schema.DEFAULT_MODEL_NAME]
-    if not flat:
-        raise KeyError("no flat session detector in detector_models")
-    return max(flat, key=lambda r: (r["version"], r["model_id"]))
+    models = T.detector_models(spark, root)
+    wanted = F.col("model_name") == schema.DEFAULT_MODEL_NAME if model_id is None else F.col("model_id") == model_id
+    row = models.where(wanted).orderBy(F.desc("version"), F.desc("model_id")).first()
+    if row is None:
+        raise KeyError("no flat session detector in detector_models" if model_id is None else f"no detector model {model_id}")
+    return row
 
 
 def needs_graph(row) -> bool:

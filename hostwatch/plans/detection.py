@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostwatch import schema
 from hostwatch.operators import anomaly as A
 from hostwatch.operators import drift as D
+from hostwatch.operators import graph as G
+from hostwatch.operators import logistic as L
 from hostwatch.operators import metrics as M
 from hostwatch.operators import reports as R
 from hostwatch.operators import split as SP
@@ -15,8 +19,11 @@ from hostwatch.operators import stress as ST
 from hostwatch.operators.logistic import LogisticModel, fit_logistic
 from hostwatch.plans import common as C
 from hostwatch.operators import sessions as S
+from hostwatch.sources import tables as T
 
 MIN_SESSIONS = 20
+# Event columns that hold raw target or command text; no table of a release may have them.
+CONTENT_COLUMNS = ("target", "command", "command_line", "process", "parent_process")
 
 
 class InsufficientDataError(ValueError):
@@ -74,26 +81,15 @@ def top_coefficients(spark: SparkSession, root: str, model_id: int | None = None
 
 def model_comparison(spark: SparkSession, root: str, seed: int = SP.DEFAULT_SEED) -> DataFrame:
     """Every frozen detector on the same held-out sessions, one metrics row per model."""
-    rows = C.model_rows(spark, root)
+    models = T.detector_models(spark, root)
     base = C.reused(C.sessions(spark, root))
-    if any(C.needs_graph(r) for r in rows):
-        from hostwatch.operators import graph as G
-
+    if not models.where(F.arrays_overlap("feature_names", F.array(*map(F.lit, schema.GRAPH_FEATURES)))).isEmpty():
         base = G.with_graph_features(base, C.graph_table(spark, root))
     test = SP.host_split(base, seed=seed).where(F.col("is_test"))
-    per_model = [
-        F.struct(F.lit(int(r["model_id"])).cast("bigint").alias("model_id"),
-                 LogisticModel.from_row(r).score().alias("score"),
-                 F.lit(float(r["threshold"])).alias("threshold"))
-        for r in rows
-    ]
-    long = test.select("session_id", "label", F.inline(F.array(*per_model))).withColumn(
-        "alert", F.col("score") >= F.col("threshold"))
+    long = L.score_with_models(test, models).withColumn("alert", F.col("score") >= F.col("threshold"))
     metrics = M.confusion_metrics(long, group=["model_id"])
     ap = M.average_precision(long, group=["model_id"]).select("model_id", "average_precision")
-    names = spark.createDataFrame([(int(r["model_id"]), r["model_name"], int(r["version"])) for r in rows],
-                                  "model_id bigint, model_name string, version int")
-    return names.join(metrics, on="model_id", how="left").join(ap, on="model_id", how="left").select(
+    return models.select("model_id", "model_name", "version").join(metrics, on="model_id", how="left").join(ap, on="model_id", how="left").select(
         "model_id", "model_name", "version", "precision", "recall", "f1", "average_precision", "alert_rate")
 
 
@@ -203,14 +199,18 @@ def anomaly_detection_job(spark: SparkSession, root: str, seed: int = SP.DEFAULT
 
 # ---- drift and stress -------------------------------------------------------------------------
 
+def _stressed_sessions(spark: SparkSession, root: str, stress: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Sessions of altered events; their deliveries are collapsed once, before the change."""
+    events = C.unique_events(spark, root, ["session_id", "command_risk", *S.SESSION_INPUT_COLUMNS])
+    return S.session_features_from_events(stress(events.where(F.col("session_id").isNotNull())))
+
+
 def drifted_sessions(spark: SparkSession, root: str) -> DataFrame:
-    events = C.unique_events(spark, root)
-    return S.session_features(ST.concept_drift_events(events).drop("drifted"))
+    return _stressed_sessions(spark, root, ST.concept_drift_events)
 
 
 def mimicry_sessions(spark: SparkSession, root: str) -> DataFrame:
-    events = C.unique_events(spark, root)
-    return S.session_features(ST.mimicry_events(events).drop("mimicked"))
+    return _stressed_sessions(spark, root, ST.mimicry_events)
 
 
 def psi(spark: SparkSession, root: str, bins: int = 10) -> DataFrame:
@@ -290,8 +290,8 @@ def robustness_release_job(spark: SparkSession, root: str, seed: int = SP.DEFAUL
     drift_psi = C.materialize(feature_psi(base, drift_all), "psi_by_feature", run)
     by_variant = {r["variant"]: r for r in metrics.collect()}
     max_psi = drift_psi.select(F.max("psi")).first()[0] or 0.0
-    outputs = [metrics, drift_psi]
-    content = 0.0 if any(c in ("target", "command", "command_line") for o in outputs for c in o.columns) else 1.0
+    outputs = [base, drift_all, mimic_all, split, metrics, drift_psi]
+    content = 0.0 if any(c in CONTENT_COLUMNS for o in outputs for c in o.columns) else 1.0
     gates = [
         ("baseline_recall", float(by_variant["baseline"]["recall"]), 0.80, ">="),
         ("mimicry_recall", float(by_variant["mimicry"]["recall"]), 0.65, ">="),

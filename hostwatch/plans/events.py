@@ -9,7 +9,6 @@ from hostwatch import schema
 from hostwatch.operators import events as E
 from hostwatch.operators import evidence as V
 from hostwatch.operators import reports as R
-from hostwatch.operators import sessions as S
 from hostwatch.operators import stress as ST
 from hostwatch.plans import common as C
 from hostwatch.sources import export as X
@@ -24,7 +23,7 @@ def session_features(spark: SparkSession, root: str, out_dir: str | None = None)
 
 
 def process_rarity(spark: SparkSession, root: str) -> DataFrame:
-    return E.process_rarity(C.unique_events(spark, root))
+    return E.process_rarity(C.unique_events(spark, root, ["process"]))
 
 
 def parent_process_rederive(spark: SparkSession, root: str) -> DataFrame:
@@ -33,11 +32,11 @@ def parent_process_rederive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def command_risk_score(spark: SparkSession, root: str) -> DataFrame:
-    return E.command_risk_score(C.unique_events(spark, root))
+    return E.command_risk_score(C.unique_events(spark, root, [*schema.FLAG_COLUMNS, "command_risk"]))
 
 
 def relation_lookup(spark: SparkSession, root: str) -> DataFrame:
-    return E.relation_lookup(C.unique_events(spark, root))
+    return E.relation_lookup(C.unique_events(spark, root, ["event_type", "relation"]))
 
 
 def investigation_queue(spark: SparkSession, root: str, threshold: float = 0.5, limit: int = 20) -> DataFrame:
@@ -53,15 +52,15 @@ def scenario_session_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_mix(spark: SparkSession, root: str) -> DataFrame:
-    return R.event_mix(C.unique_events(spark, root))
+    return R.event_mix(C.unique_events(spark, root, ["scenario", "event_type"]))
 
 
 def signal_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return R.signal_matrix(C.unique_events(spark, root), T.scenario_catalog(spark, root))
+    return R.signal_matrix(C.unique_events(spark, root, ["scenario", *schema.BEHAVIOUR_FLAGS]), T.scenario_catalog(spark, root))
 
 
 def hourly_volume(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:
-    return R.hourly_volume(C.unique_events(spark, root), hours)
+    return R.hourly_volume(C.unique_events(spark, root, ["timestamp", "label"]), hours)
 
 
 def feature_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -104,10 +103,9 @@ def _riskiest_session(sessions: DataFrame) -> str | None:
 
 
 def session_evidence(spark: SparkSession, root: str, session_id: str | None = None) -> DataFrame:
-    events = C.unique_events(spark, root)
     if session_id is None:
         session_id = _riskiest_session(C.sessions(spark, root))
-    return R.session_evidence(events, session_id)
+    return R.session_evidence(C.events_of_session(spark, root, session_id, R.EVIDENCE_COLUMNS), session_id)
 
 
 def top_candidate_session(spark: SparkSession, root: str, scenario: str = "dropper_run") -> DataFrame:
@@ -123,22 +121,24 @@ def telemetry_profile_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, root: str, delay_minutes: float = 10.0) -> DataFrame:
-    return R.late_arrival_report(C.unique_events(spark, root), delay_minutes)
+    return R.late_arrival_report(C.unique_events(spark, root, ["timestamp"]), delay_minutes)
 
 
 def bounded_evidence(spark: SparkSession, root: str, n: int = 256, policy: str = "drop_newest") -> DataFrame:
-    return V.bounded_evidence(C.unique_events(spark, root), n=n, policy=policy)
+    return V.bounded_evidence(C.unique_events(spark, root, ["host_id", "timestamp"]), n=n, policy=policy)
 
 
 def concept_drift_events(spark: SparkSession, root: str, share: float = ST.DRIFT_SHARE,
                          seed: int = ST.DRIFT_SEED) -> DataFrame:
-    drifted = ST.concept_drift_events(C.unique_events(spark, root), share, seed)
+    drifted = ST.concept_drift_events(C.unique_events(spark, root, [
+        "session_id", "step", "label", "process", "signed", "notarized", "command_risk", "bytes_out"]), share, seed)
     return drifted.select("event_id", "session_id", "step", "label", "drifted", "process", "signed",
                           "notarized", "command_risk", "bytes_out")
 
 
 def mimicry_events(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
-    mimic = ST.mimicry_events(C.unique_events(spark, root), names)
+    mimic = ST.mimicry_events(C.unique_events(spark, root, [
+        "label", "step", "process", *schema.FLAG_COLUMNS, "command_risk", "file_write_count", "bytes_out"]), names)
     return mimic.select("event_id", "label", "mimicked", "step", "process", "signed", "notarized",
                         "gatekeeper_bypass", "network_beacon", "command_risk", "file_write_count", "bytes_out")
 
@@ -157,8 +157,3 @@ def event_ingest_job(spark: SparkSession, root: str, out_dir: str | None = None)
     run = C.run_dir(spark, "event_ingest", out_dir)
     clean, _ = I.event_ingest(C.raw_events(spark, root), run)
     return clean
-
-
-def session_table_from_events(events: DataFrame) -> DataFrame:
-    """Session features over any event table (for what-if variants)."""
-    return S.session_features(events)

@@ -33,7 +33,7 @@ def windowed_graph_features(spark: SparkSession, root: str, length_minutes: int
 def graph_degree(spark: SparkSession, root: str, session_id: str | None = None, limit: int = 10) -> DataFrame:
     if session_id is None:
         session_id = EV._riskiest_session(C.sessions(spark, root))
-    edges = G.provenance_edges(C.session_graph_events(spark, root), [session_id])
+    edges = G.provenance_edges(C.events_of_session(spark, root, session_id, G.EDGE_INPUT_COLUMNS))
     return G.graph_degree(edges, limit)
 
 
@@ -51,8 +51,8 @@ def provenance_investigation_job(spark: SparkSession, root: str, scenario: str =
     if not top:
         return spark.createDataFrame([], cols)
     sid = top[0]["session_id"]
-    R.session_evidence(C.unique_events(spark, root), sid).write.mode("overwrite").parquet(f"{run}/evidence")
-    edges = C.materialize(G.provenance_edges(C.session_graph_events(spark, root), [sid]), "edges", run)
+    R.session_evidence(C.events_of_session(spark, root, sid, R.EVIDENCE_COLUMNS), sid).write.mode("overwrite").parquet(f"{run}/evidence")
+    edges = C.materialize(G.provenance_edges(C.events_of_session(spark, root, sid, G.EDGE_INPUT_COLUMNS)), "edges", run)
     deg = G.graph_degree(edges, 10)
     return deg.select("rank", F.lit(sid).alias("session_id"), "node", "node_type", "outgoing", "incoming", "degree")
 

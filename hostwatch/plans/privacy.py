@@ -79,7 +79,10 @@ def leak_audit(spark: SparkSession, root: str, salt: str | None = None, salt_env
 
 def to_analytics(normalised: DataFrame) -> DataFrame:
     """Normalised rows with a parsable ISO-8601 time mapped onto the analytics event columns."""
-    ts = F.try_to_timestamp(F.col("timestamp"))
+    # A time without an offset is UTC, whatever the session's time zone.
+    text = F.col("timestamp")
+    ts = F.try_to_timestamp(F.when(text.rlike(r"^\S+[T ][0-9:.]+$"), F.concat(text, F.lit("Z")))
+                            .when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.concat(text, F.lit("T00:00:00Z"))).otherwise(text))
     flags = {f: F.col(f).cast("int") for f in schema.FLAG_COLUMNS}
     mapped = normalised.select(
         F.col("event_token").alias("event_id"), ts.alias("timestamp"),

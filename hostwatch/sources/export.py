@@ -13,6 +13,9 @@ CSV_OPTIONS = {
     "escape": '"',
     "nullValue": "",
     "emptyValue": "",
+    # Spark's CSV writer trims text unless told not to.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
 }

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from hostwatch import schema
 
-# Comma followed by an even number of quotes up to the end of the line: a comma outside quotes.
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field after its comma: plain text and quoted parts, in which commas are text. The quantifiers never give
+# back what they took, so a line with thousands of quotes needs no deeper stack than one without.
+FIELD = r',((?:[^",]++|"[^"]*+(?:"|$))*+)'
 INTEGER = r"^-?[0-9]+$"
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 ISO_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-]00:?00)$"
@@ -35,7 +36,7 @@ def clean_line(line: str | Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """CSV fields of a line: split outside quotes, then strip enclosing quotes and undouble inner ones."""
-    raw = F.split(line, FIELD_SPLIT, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), F.lit(1))
     return F.transform(raw, lambda f: F.when(
         f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
         F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'),
@@ -84,6 +85,7 @@ def parse_replay(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     bad_int = [F.coalesce(~vals[c].rlike(INTEGER), F.lit(True)) | vals[c].try_cast("int" if c in INT_FIELDS else "bigint").isNull()
                for c in INT_FIELDS + LONG_FIELDS]
     bad_flag = [F.coalesce(~vals[c].isin("0", "1"), F.lit(True)) for c in schema.FLAG_COLUMNS]
+    parsed_time = F.try_to_timestamp(F.regexp_replace(vals["timestamp"], "Z$", "+00:00"))  # NULL for 30 February
     reason = (
         F.when(F.col("header").isNull(), F.lit("no_header"))
         .when(F.size("_missing") > 0, F.concat(F.lit("missing_columns:"), F.array_join(F.array_sort("_missing"), ",")))
@@ -91,7 +93,7 @@ def parse_replay(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         .when(_any(bad_int), F.lit("not_integer"))
         .when(_any(bad_flag), F.lit("flag_not_0_1"))
         .when(F.coalesce(~vals["command_risk"].rlike(NUMBER), F.lit(True)), F.lit("not_number"))
-        .when(F.coalesce(~vals["timestamp"].rlike(ISO_UTC), F.lit(True)), F.lit("bad_timestamp"))
+        .when(F.coalesce(~vals["timestamp"].rlike(ISO_UTC), F.lit(True)) | parsed_time.isNull(), F.lit("bad_timestamp"))
     )
     checked = body.withColumn("_reason", reason)
     typed = []
@@ -104,7 +106,7 @@ def parse_replay(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         elif c == "command_risk":
             v = v.try_cast("double")
         elif c == "timestamp":
-            v = F.try_to_timestamp(F.regexp_replace(v, "Z$", "+00:00"))
+            v = parsed_time
         typed.append(v.alias(c))
     good = checked.where(F.col("_reason").isNull()).select("file_name", "line_no", *typed)
     quarantine = checked.where(F.col("_reason").isNotNull()).select(

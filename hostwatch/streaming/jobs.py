@@ -85,8 +85,10 @@ def dedup_result(spark: SparkSession, out: str) -> DataFrame:
 # --- hourly volume --------------------------------------------------------------------------
 
 def hourly_volume_job(spark: SparkSession, landing: str, schema: StructType, table: str, checkpoint: str,
-                      files_per_batch: int = DEFAULT_FILES_PER_BATCH, available_now: bool = True) -> StreamingQuery:
-    hourly = O.hourly_volume(file_stream(spark, landing, schema, files_per_batch))
+                      files_per_batch: int = DEFAULT_FILES_PER_BATCH, available_now: bool = True,
+                      delay: str = O.LATE_EVENT_DELAY) -> StreamingQuery:
+    """Event counts per hour; events later than ``delay`` are dropped, as ``write_counters`` reports."""
+    hourly = O.hourly_volume(file_stream(spark, landing, schema, files_per_batch), delay)
     return _start(hourly, checkpoint, "update", "hourly_volume", available_now,
                   batch_fn=lambda df, bid: sinks.write_version(df, bid, table))
 
@@ -117,7 +119,7 @@ def session_runs_result(spark: SparkSession, table: str) -> DataFrame:
 
 def session_scoring_job(spark: SparkSession, landing: str, schema: StructType, model_row, common: DataFrame,
                         table: str, checkpoint: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, delay: str = O.LATE_EVENT_DELAY) -> StreamingQuery:
     """Score each closed run with a frozen detector and a frozen process baseline.
 
     ``common`` (non-rare processes, at most 50 rows by construction) is broadcast into the stream;
@@ -125,7 +127,7 @@ def session_scoring_job(spark: SparkSession, landing: str, schema: StructType, m
     with the model.
     """
     model = LogisticModel.from_row(model_row)
-    runs = O.session_runs(file_stream(spark, landing, schema, files_per_batch), common=common)
+    runs = O.session_runs(file_stream(spark, landing, schema, files_per_batch), delay=delay, common=common)
     scored = runs.withColumn("rule_risk", S.rule_risk()).withColumn(
         "model_id", F.lit(int(model_row["model_id"])).cast("bigint")).withColumn(
         "score", model.score()).withColumn("alert", F.col("score") >= F.lit(model.threshold))
@@ -139,9 +141,21 @@ def session_scoring_job(spark: SparkSession, landing: str, schema: StructType, m
 def bounded_evidence_job(spark: SparkSession, landing: str, schema: StructType, table: str, checkpoint: str,
                          n: int = 256, policy: str = "drop_newest",
                          files_per_batch: int = DEFAULT_FILES_PER_BATCH, available_now: bool = True) -> StreamingQuery:
-    buffers = O.bounded_evidence(file_stream(spark, landing, schema, files_per_batch), n, policy)
-    return _start(buffers, checkpoint, "update", "bounded_evidence", available_now,
-                  batch_fn=lambda df, bid: sinks.write_version(df, bid, table))
+    """Keep at most ``n`` events per host, in order of arrival; re-deliveries count once.
+
+    Each batch reads the buffers as the batches before it left them, so a replayed batch gives the same rows.
+    """
+    def merge(updates: DataFrame, batch_id: int) -> None:
+        new = O.first_arrivals(updates).select("host_id", "event_id", "received_at").persist()
+        old = spark.createDataFrame([], O.EVIDENCE_SCHEMA)
+        if batch_id > 0 and sinks.has_versions(spark, table):
+            old = sinks.read_current(spark, table, ["host_id"], before=batch_id).select(old.columns)
+            old = old.join(new.select("host_id").distinct(), "host_id", "left_semi")
+        sinks.write_version(O.merge_evidence(old, new, n, policy), batch_id, table)
+        new.unpersist()
+
+    windows = O.delivery_windows(file_stream(spark, landing, schema, files_per_batch), columns=["host_id", "received_at"])
+    return _start(windows, checkpoint, "update", "bounded_evidence", available_now, batch_fn=merge)
 
 
 def bounded_evidence_result(spark: SparkSession, table: str) -> DataFrame:
