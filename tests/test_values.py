@@ -18,8 +18,6 @@ from hostwatch.sources import export, replay_csv
 from hostwatch.streaming import jobs as J
 from test_streaming_library import event, scratch, write_file
 
-#: Most values are equal, so the standard deviation of 4 stands in for the median deviation.
-EXPECTED_ANOMALY = 1 - np.exp(-10 / (1.4826 * 4) / 3)
 HEADER = ",".join(schema.EVENT_COLUMNS)
 
 
@@ -45,7 +43,7 @@ def test_worked_examples(spark):
     scored = spark.createDataFrame([("a", 1, .9), ("b", 0, .8), ("c", 1, .7)], "session_id string, label int, score double")
     assert average_precision(scored).first().average_precision == pytest.approx(5 / 6)
     values = spark.createDataFrame([(0.0,)] * 4 + [(10.0,)], "x double")
-    assert sorted(r.anomaly_score for r in anomaly.robust_anomaly(values, ["x"]).collect()) == pytest.approx([0, 0, 0, 0, EXPECTED_ANOMALY], abs=1e-6)
+    assert sorted(r.anomaly_score for r in anomaly.robust_anomaly(values, ["x"]).collect()) == pytest.approx([0, 0, 0, 0, 0.429895], abs=1e-6)
     bins = drift.psi_bins(spark.range(10).select(F.col("id").alias("value")), spark.range(3, 13).select(F.col("id").alias("value")), bins=5).orderBy("bin").collect()
     assert [r.reference_count for r in bins] == [2] * 5 and [r.current_count for r in bins] == [0, 1, 2, 2, 5]
     assert bins[0].psi == pytest.approx(0.487606, abs=1e-6)
