@@ -247,14 +247,15 @@ def similar_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
     keys = saved(signatures(docs), folder, "signatures")
     matrix = saved(shared_incidence(docs), folder, "matrix")
     sets = saved(shingle_sets(docs, keys.where("doc_id is not null"), matrix), folder, "sets")
-    matrix, links, labels = matrix.withColumn("label", F.col("node")), None, None
+    matrix, labels = matrix.withColumn("label", F.col("node")), None
     for turn in range(STAR_ROUNDS + 1):
         if labels is not None:
             matrix = saved(open_columns(matrix, labels), folder, f"matrix_{turn}")
         pairs = star_pairs(matrix, turn) if turn < STAR_ROUNDS else remaining_pairs(matrix)
         found = saved(linked(pairs, sets, f"{folder}/turn_{turn}"), folder, f"links_{turn}")
-        links = found if links is None else links.union(found)
-        labels = components(links, f"{folder}/components_{turn}")
+        if labels is not None:  # what is connected already counts as one edge per set
+            found = found.union(labels.select("node", "label"))
+        labels = components(found, f"{folder}/components_{turn}")
     members = keys.join(_small(labels), "node", "left").withColumn("label", F.coalesce("label", "node"))
     first = members.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return members.join(first, "label", "left").select(
