@@ -8,6 +8,8 @@ its transpose holds the overlap of every pair. Three facts keep it small:
 * Most shingles occur in one set only. The columns are dealt out in blocks, and a block keeps a column only if
   two sets share it.
 * Copies need no product of their own. Equal sets are one row; sets already connected are not paired again.
+* Linked sets differ in few shingles. Outlines of fixed length bound that difference from below, so sets that only
+  share a passage are told apart before a pair of them is made.
 
 The remaining pairs are compared exactly. The order of rarity only decides how much work there is, never the
 result, so it rests on a list of bounded length.
@@ -39,6 +41,8 @@ BROADCAST_ROWS = 1_000_000
 COUNTED_AT_ONCE = 2_000_000
 #: Rounds that connect sets by way of one set per column, before all remaining pairs are formed.
 STAR_ROUNDS = 2
+#: A set's outline: for each of 512 classes of shingles, whether the set holds an odd number of them.
+OUTLINE = [f"outline_{k}" for k in range(8)]
 
 
 def shingle_set(text: bytes) -> np.ndarray:
@@ -54,6 +58,13 @@ def set_key(shingles: np.ndarray) -> int:
     return xxh3_64_intdigest(shingles.tobytes())
 
 
+def outline(shingles: np.ndarray) -> np.ndarray:
+    """Sets whose outlines differ in k bits differ in k shingles or more."""
+    bits = 64 * len(OUTLINE)
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def least_overlap(n, other_n):
     """The smallest overlap with which sets of these sizes link."""
     return -(-3 * (n + other_n) // 7)
@@ -170,29 +181,41 @@ def _small(df: DataFrame) -> DataFrame:
 
 
 def _overlaps(columns: DataFrame, others: DataFrame, once: F.Column) -> DataFrame:
-    """Pairs of sets from two halves of the matrix whose overlap reaches the bound that their sizes set."""
-    other = others.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "place", "label")))
+    """Pairs of sets from two halves of the matrix: their overlap ``common`` there and the ``bound`` that links need.
+
+    Linked sets share 3/7 of their sizes' sum, so at most 1/7 of it are shingles that only one of them has.
+    """
+    other = others.select("shingle", *(F.col(c).alias(f"other_{c}") for c in others.columns if c != "shingle"))
     least, own, theirs = F.expr("(3 * (n + other_n) + 6) div 7"), F.col("n"), F.col("other_n")
     bound = 1 + F.floor(least / 16)
+    differing = F.expr(" + ".join(f"bit_count({c} ^ other_{c})" for c in OUTLINE))
     pairs = columns.join(other, "shingle").where(
-        (F.col("label") != F.col("other_label")) & once & (least <= F.least(own, theirs))
+        (F.col("label") != F.col("other_label")) & once & (least <= F.least(own, theirs)) & (differing <= F.expr("(n + other_n) div 7"))
         & (F.col("place") < own - least + bound) & (F.col("other_place") < theirs - least + bound))
     return (pairs.groupBy(F.least("node", "other_node").alias("u"), F.greatest("node", "other_node").alias("v"))
-            .agg(F.count("*").alias("common"), F.min(bound).alias("bound")).where("common >= bound").select("u", "v"))
+            .agg(F.count("*").alias("common"), F.min(bound).alias("bound"), F.min(differing).alias("differing")))
 
 
 def star_pairs(matrix: DataFrame, turn: int) -> DataFrame:
-    """Each set with one set per column, another one in each turn: as many pairs as entries at most."""
-    entry = F.struct(F.xxhash64("node", F.lit(turn)).alias("rank"), "node", "n", "place", "label")
-    hubs = matrix.groupBy("shingle").agg(F.min(entry).alias("hub")).select("shingle", "hub.*")
-    return _overlaps(matrix, hubs, F.lit(True))
+    """Each set with at most two others, out of one set per column that is drawn anew in each turn.
+
+    These are the one with the most similar outline and the one that comes first in the turn's order, which is
+    the same for most of a group. What they leave unconnected is left to the remaining pairs.
+    """
+    fields = [c for c in matrix.columns if c != "shingle"]
+    drawn = F.min(F.struct(F.xxhash64("node", "shingle", F.lit(turn)).alias("rank"), *fields)).alias("hub")
+    hubs = matrix.groupBy("shingle").agg(drawn).select("shingle", *(f"hub.{c}" for c in fields))
+    ends = F.explode(F.array(F.struct(F.col("u").alias("node"), F.col("v").alias("hub")), F.struct(F.col("v").alias("node"), F.col("u").alias("hub"))))
+    chosen = (_overlaps(matrix, hubs, F.lit(True)).select(ends.alias("end"), "differing").select("end.*", "differing").groupBy("node")
+              .agg(F.min_by("hub", F.struct("differing", "hub")).alias("closest"), F.min_by("hub", F.xxhash64("hub", F.lit(turn))).alias("first")))
+    return (chosen.select("node", F.explode(F.array("closest", "first")).alias("hub"))
+            .select(F.least("node", "hub").alias("u"), F.greatest("node", "hub").alias("v")).distinct())
 
 
-def open_columns(matrix: DataFrame, labels: DataFrame) -> DataFrame:
-    """The matrix with the components found so far, without columns whose sets are all connected."""
-    labelled = matrix.drop("label").join(_small(labels), "node", "left").withColumn("label", F.coalesce("label", "node"))
-    still_open = labelled.groupBy("shingle").agg(F.min("label").alias("one"), F.max("label").alias("other")).where("one != other")
-    return labelled.join(still_open.select("shingle"), "shingle", "left_semi")
+def open_columns(matrix: DataFrame) -> DataFrame:
+    """The matrix without columns whose sets are all connected."""
+    still_open = matrix.groupBy("shingle").agg(F.min("label").alias("one"), F.max("label").alias("other")).where("one != other")
+    return matrix.join(still_open.select("shingle"), "shingle", "left_semi")
 
 
 def remaining_pairs(matrix: DataFrame) -> DataFrame:
@@ -200,11 +223,11 @@ def remaining_pairs(matrix: DataFrame) -> DataFrame:
     sizes = matrix.groupBy("shingle", "label").agg(F.count("*").alias("sets"))
     main = sizes.groupBy("shingle").agg(F.max_by("label", F.struct("sets", "label")).alias("main"))
     once = (F.col("other_label") == F.col("main")) | (F.col("node") < F.col("other_node"))
-    return _overlaps(matrix.join(main, "shingle").where("label != main"), matrix, once)
+    return _overlaps(matrix.join(main, "shingle").where("label != main"), matrix, once).where("common >= bound").select("u", "v")
 
 
 def shingle_sets(docs: DataFrame, keys: DataFrame, matrix: DataFrame) -> DataFrame:
-    """``node`` and its whole set ``shingles``, of sets with enough entries in the matrix to link with any.
+    """``node``, its whole set ``shingles`` and its outline, of sets with enough entries in the matrix to link with any.
 
     A set may come twice if rows share an id.
     """
@@ -218,10 +241,12 @@ def shingle_sets(docs: DataFrame, keys: DataFrame, matrix: DataFrame) -> DataFra
             ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
             values = pa.array(np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64))
             nodes = pa.array([np.uint64(set_key(s)).view(np.int64) for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([nodes, pa.ListArray.from_arrays(ends, values)], ["node", "shingles"])
+            outlines = np.array([outline(s) for s in sets], np.int64).reshape(-1, len(OUTLINE))
+            yield pa.RecordBatch.from_arrays([nodes, pa.ListArray.from_arrays(ends, values), *map(pa.array, outlines.T.copy())],
+                                             ["node", "shingles", *OUTLINE])
 
     texts = docs.select("doc_id", X.utf8().alias("text")).join(_small(chosen), "doc_id").select("text")
-    return texts.mapInArrow(run, "node bigint, shingles array<bigint>")
+    return texts.mapInArrow(run, ", ".join(["node bigint", "shingles array<bigint>", *(f"{c} bigint" for c in OUTLINE)]))
 
 
 def linked(pairs: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
@@ -247,10 +272,13 @@ def similar_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
     keys = saved(signatures(docs), folder, "signatures")
     matrix = saved(shared_incidence(docs), folder, "matrix")
     sets = saved(shingle_sets(docs, keys.where("doc_id is not null"), matrix), folder, "sets")
-    matrix, labels = matrix.withColumn("label", F.col("node")), None
+    # Only sets that can link stay in the matrix.
+    matrix = matrix.join(sets.select("node", *OUTLINE).distinct(), "node").withColumn("label", F.col("node"))
+    labels = None
     for turn in range(STAR_ROUNDS + 1):
         if labels is not None:
-            matrix = saved(open_columns(matrix, labels), folder, f"matrix_{turn}")
+            matrix = matrix.drop("label").join(_small(labels), "node", "left").withColumn("label", F.coalesce("label", "node"))
+        matrix = saved(open_columns(matrix), folder, f"matrix_{turn}")
         pairs = star_pairs(matrix, turn) if turn < STAR_ROUNDS else remaining_pairs(matrix)
         found = saved(linked(pairs, sets, f"{folder}/turn_{turn}"), folder, f"links_{turn}")
         if labels is not None:  # what is connected already counts as one edge per set

@@ -4,6 +4,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from hostwatch.llm import decontamination, similarity
@@ -111,3 +112,13 @@ def test_components_of_chains_and_hubs(spark, tmp_path):
     edges = [(k, k + 1) for k in range(0, 60)] + [(100, k) for k in range(101, 160)] + [(7, 7), (159, 158)]
     found = components(spark.createDataFrame(edges, "u bigint, v bigint"), str(tmp_path)).collect()
     assert {(r.node, r.label) for r in found} == {(k, 0) for k in range(61)} | {(k, 100) for k in range(100, 160)}
+
+
+def test_outlines_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(3)
+    values = rng.integers(0, 1 << 63, 900).astype(np.uint64)
+    for size, common in ((0, 0), (1, 0), (40, 38), (400, 100), (600, 599)):
+        one, other = values[:size], values[size - common:2 * size - common]
+        bits = sum(int(x).bit_count() for x in (similarity.outline(one) ^ similarity.outline(other)).view(np.uint64))
+        assert bits <= len(set(one.tolist()) ^ set(other.tolist()))
+        assert size < 400 or common > 500 or bits > 2 * size // 7
