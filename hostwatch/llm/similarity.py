@@ -13,6 +13,9 @@ its transpose holds the overlap of every pair. Three facts keep it small:
 
 The remaining pairs are compared exactly. The order of rarity only decides how much work there is, never the
 result, so it rests on a list of bounded length.
+
+Sets that link are in one component. So each document's links are counted in a second product, over all pairs of
+sets within a component. It is cut into blocks that go to tasks of their own, and gives sums instead of pairs.
 """
 
 from __future__ import annotations
@@ -43,6 +46,14 @@ COUNTED_AT_ONCE = 2_000_000
 STAR_ROUNDS = 2
 #: A set's outline: for each of 512 classes of shingles, whether the set holds an odd number of them.
 OUTLINE = [f"outline_{k}" for k in range(8)]
+#: A component's sets are dealt out in parts, and each pair of parts is a block. Parts of this many sets will do
+PART_SETS = 64
+#: until there are so many parts that their blocks keep a cluster busy; then parts grow, since each is sent to all others,
+ENOUGH_PARTS = 24
+#: up to this many sets or shingles.
+MOST_PART_SETS, MOST_PART_SHINGLES = 1024, 1_000_000
+#: Columns of a block that are multiplied at once.
+COLUMNS_AT_ONCE = 4096
 
 
 def shingle_set(text: bytes) -> np.ndarray:
@@ -229,7 +240,7 @@ def remaining_pairs(matrix: DataFrame) -> DataFrame:
 def shingle_sets(docs: DataFrame, keys: DataFrame, matrix: DataFrame) -> DataFrame:
     """``node``, its whole set ``shingles`` and its outline, of sets with enough entries in the matrix to link with any.
 
-    A set may come twice if rows share an id.
+    A set may come twice if rows share an id or have none.
     """
     able = matrix.groupBy("node").agg(F.count("*").alias("entries"), F.first("n").alias("n")).where(
         "entries >= 1 + floor(ceil(0.75 * n) / 16)").select("node")
@@ -245,8 +256,10 @@ def shingle_sets(docs: DataFrame, keys: DataFrame, matrix: DataFrame) -> DataFra
             yield pa.RecordBatch.from_arrays([nodes, pa.ListArray.from_arrays(ends, values), *map(pa.array, outlines.T.copy())],
                                              ["node", "shingles", *OUTLINE])
 
-    texts = docs.select("doc_id", X.utf8().alias("text")).join(_small(chosen), "doc_id").select("text")
-    return texts.mapInArrow(run, ", ".join(["node bigint", "shingles array<bigint>", *(f"{c} bigint" for c in OUTLINE)]))
+    texts = docs.select("doc_id", X.utf8().alias("text"))
+    schema = ", ".join(["node bigint", "shingles array<bigint>", *(f"{c} bigint" for c in OUTLINE)])
+    nameless = texts.where("doc_id is null").select("text").mapInArrow(run, schema).join(able, "node", "left_semi").dropDuplicates(["node"])
+    return texts.join(_small(chosen), "doc_id").select("text").mapInArrow(run, schema).union(nameless)
 
 
 def linked(pairs: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
@@ -261,17 +274,76 @@ def linked(pairs: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
             .where(LINKS).select("u", "v"))
 
 
+def overlap_matrix(one: list[np.ndarray], other: list[np.ndarray]) -> np.ndarray:
+    """How many values each set of one list shares with each of the other."""
+    values = [np.concatenate(sets) for sets in (one, other)]
+    columns = np.intersect1d(*values)
+    total = np.zeros((len(one), len(other)), np.int64)
+    entries = []
+    for sets, own in zip((one, other), values):
+        at, found = found_in(columns, own)
+        order = np.argsort(at[found], kind="stable")
+        entries.append((np.repeat(np.arange(len(sets)), list(map(len, sets)))[found][order], at[found][order]))
+    for first in range(0, len(columns), COLUMNS_AT_ONCE):
+        halves = []
+        for (row, at), n in zip(entries, total.shape):
+            own = slice(*np.searchsorted(at, (first, first + COLUMNS_AT_ONCE)))
+            half = np.zeros((n, min(COLUMNS_AT_ONCE, len(columns) - first)), np.float32)
+            half[row[own], at[own] - first] = 1
+            halves.append(half)
+        total += (halves[0] @ halves[1].T).astype(np.int64)
+    return total
+
+
+def links_in_block(block: pa.Table) -> pa.Table:
+    """``node`` and ``links``: the rows whose sets link with it, over all pairs of a set from either part of a block."""
+    nodes, first = np.unique(block["node"].to_numpy(), return_index=True)
+    rows, part = (block[name].to_numpy()[first] for name in ("rows", "part"))
+    lists = block["shingles"].combine_chunks()
+    sets = [lists[int(k)].values.to_numpy() for k in first]
+    low = part == part.min()
+    one, other = np.flatnonzero(low), np.flatnonzero(~low)
+    within = block["low"][0].as_py() == block["high"][0].as_py()
+    if within:
+        other = one
+    elif not len(other):  # no set fell into the other part
+        return pa.table({"node": pa.array([], pa.int64()), "links": pa.array([], pa.int64())})
+    sizes = np.array(list(map(len, sets)), np.int64)
+    link = 7 * overlap_matrix([sets[k] for k in one], [sets[k] for k in other]) >= 3 * (sizes[one][:, None] + sizes[other])
+    if within:
+        np.fill_diagonal(link, False)
+        return pa.table({"node": nodes[one], "links": link @ rows[one]})
+    return pa.table({"node": np.r_[nodes[one], nodes[other]], "links": np.r_[link @ rows[other], link.T @ rows[one]]})
+
+
+def link_counts(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """``node`` and ``links``: how many rows have another set that links with it.
+
+    ``groups`` has the ``node``, ``label`` and number of ``rows`` of each set. All pairs within a component are compared.
+    """
+    sized = groups.where("label is not null").join(sets.select("node", "shingles"), "node")
+    parts = F.greatest(F.least(F.ceil(F.col("sets") / PART_SETS), F.lit(ENOUGH_PARTS)), F.ceil(F.col("sets") / MOST_PART_SETS),
+                       F.ceil(F.col("size") / MOST_PART_SHINGLES))
+    totals = sized.groupBy("label").agg(F.count("*").alias("sets"), F.sum(F.size("shingles")).alias("size")).select("label", parts.alias("parts"))
+    dealt = (sized.join(_small(totals), "label").withColumn("part", F.pmod(F.xxhash64("node", F.lit(5)), "parts"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+             .select("label", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "node", "rows", "shingles"))
+    found = dealt.groupBy("label", "low", "high").applyInArrow(links_in_block, "node bigint, links bigint")
+    return found.groupBy("node").agg(F.sum("links").alias("links"))
+
+
 def similar_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every row: the smallest id that links lead to.
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` of every row.
 
-    Documents link if their shingle sets have a Jaccard similarity of 0.75 or more. NULL and empty texts have
-    no shingles and link with nothing. Rows without an id belong to the component of equal sets that have
-    one, else to none. Side tables go below ``folder``, by default a new one in the shared storage.
+    Documents link if their shingle sets have a Jaccard similarity of 0.75 or more. ``component_id`` is the smallest
+    id that links lead to, and ``n_links`` the number of other rows that the row links with, copies included. NULL
+    and empty texts have no shingles and link with nothing. Rows without an id link like any other; a component
+    of such rows alone has no id. Side tables go below ``folder``, by default a new one in the shared storage.
     """
     folder = folder or T.new_run_dir(docs.sparkSession, "similarity")
     keys = saved(signatures(docs), folder, "signatures")
     matrix = saved(shared_incidence(docs), folder, "matrix")
-    sets = saved(shingle_sets(docs, keys.where("doc_id is not null"), matrix), folder, "sets")
+    sets = saved(shingle_sets(docs, keys, matrix), folder, "sets")
     # Only sets that can link stay in the matrix.
     matrix = matrix.join(sets.select("node", *OUTLINE).distinct(), "node").withColumn("label", F.col("node"))
     labels = None
@@ -284,12 +356,17 @@ def similar_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
         if labels is not None:  # what is connected already counts as one edge per set
             found = found.union(labels.select("node", "label"))
         labels = components(found, f"{folder}/components_{turn}")
-    members = keys.join(_small(labels), "node", "left").withColumn("label", F.coalesce("label", "node"))
+    rows = keys.where("node is not null").groupBy("node").agg(F.count("*").alias("rows"))
+    groups = saved(rows.join(_small(labels), "node", "left").where("rows > 1 or label is not null"), folder, "groups")
+    links = saved(link_counts(groups, sets), folder, "link_counts")
+    groups = groups.join(_small(links), "node", "left").select("node", "label", (F.col("rows") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    members = keys.join(_small(groups), "node", "left").withColumn("label", F.coalesce("label", "node"))
     first = members.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return members.join(first, "label", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"))
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:
-    """The similarity component of every document."""
+    """The similarity component and number of links of every document."""
     return similar_documents(X.documents(spark, root))

@@ -68,16 +68,19 @@ def brute_components(texts):
     for doc, text in texts:
         words = (text or "").translate(LOWER).split()
         sets[doc] = {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
-    first = {doc: doc for doc in sets}
+    first, links = {doc: doc for doc in sets}, dict.fromkeys(sets, 0)
     for a, b in combinations(sorted(sets), 2):
         overlap = len(sets[a] & sets[b])
-        if overlap and 100 * overlap >= 75 * len(sets[a] | sets[b]) and first[a] != first[b]:
+        if overlap and 100 * overlap >= 75 * len(sets[a] | sets[b]):
+            links[a] += 1
+            links[b] += 1
             low, high = sorted((first[a], first[b]))
             first = {doc: low if label == high else label for doc, label in first.items()}
-    return {doc: (len(sets[doc]), first[doc]) for doc in sets}
+    return {doc: (len(sets[doc]), first[doc], links[doc]) for doc in sets}
 
 
-def test_components_equal_brute_force(spark, rng):
+def test_components_and_links_equal_brute_force(spark, rng, monkeypatch):
+    monkeypatch.setattr(similarity, "PART_SETS", 16)  # so that groups have several blocks
     words = [f"w{k}" for k in range(400)]
     passage = salad(rng, words, 60)
     texts = [salad(rng, words, rng.choice([3, 5, 8, 60, 150])) for _ in range(60)]
@@ -96,7 +99,7 @@ def test_components_equal_brute_force(spark, rng):
     rng.shuffle(texts)
     rows = list(enumerate(texts))
     docs = spark.createDataFrame([(k, t, "x", 0) for k, t in rows], "doc_id bigint, text string, node string, label int").repartition(5)
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similarity.similar_documents(docs).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in similarity.similar_documents(docs).collect()}
     assert found == brute_components(rows)
 
 
@@ -108,6 +111,13 @@ def test_odd_rows(spark):
     assert similarity.similar_documents(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
 
+def test_rows_without_an_id_link_like_others(spark):
+    moved = lambda n: " ".join(f"w{k}" for k in range(n, n + 48))  # 4 words apart they link, 8 words apart they don't
+    rows = [(1, moved(0)), (None, moved(4)), (None, moved(4)), (2, moved(8)), (3, "w")]
+    found = similarity.similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((str(r.doc_id), r.component_id, r.n_links) for r in found) == [("1", 1, 2), ("2", 1, 2), ("3", 3, 0), ("None", 1, 3), ("None", 1, 3)]
+
+
 def test_components_of_chains_and_hubs(spark, tmp_path):
     edges = [(k, k + 1) for k in range(0, 60)] + [(100, k) for k in range(101, 160)] + [(7, 7), (159, 158)]
     found = components(spark.createDataFrame(edges, "u bigint, v bigint"), str(tmp_path)).collect()
