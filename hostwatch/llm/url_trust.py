@@ -25,7 +25,7 @@ ROUNDS = 12
 ROUNDS_A_JOB = 3
 
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-_LINK = r"""(?i)\shref\s*=\s*["']?[a-z]+://([^/?#"'\s>]+)"""
+_LINK = r"""(?i)\shref\s*=\s*["']?(?:[a-z]+:)?//([^/?#"'\s>]+)"""
 
 
 def lower_ascii(text: F.Column) -> F.Column:

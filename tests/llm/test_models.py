@@ -83,6 +83,12 @@ def test_page_rules_and_link_graph(spark):
                    7: ("x.example.org", "/es/", "example.org/es/", "block"), 8: ("notorg", "/", None, "allow"), 9: ("a.org", "", None, "allow")}
 
 
+def test_links_without_a_scheme(spark):
+    html = """<a href="//Other.net/x">x</a> <a href='/own//path'>x</a> <a href=https://third.net>x</a>"""
+    edges = url_trust.host_edges(spark.createDataFrame([("site.com", html)], "host string, html string")).collect()
+    assert {(e.source, e.target) for e in edges} == {("site.com", "other.net"), ("site.com", "third.net")}
+
+
 def test_preferences(spark):
     schema = "pair_id int, turn int, role string, text string"
     chosen = [(1, 0, "user", "q"), (1, 1, "assistant", "yes"), (1, 2, "user", "why"), (1, 3, "assistant", "so"), (1, 3, "assistant", "so"), (2, 0, "user", "q"), (3, 0, None, None), (None, 0, "user", "q")]
