@@ -23,7 +23,8 @@ from hostwatch.sources import tables as T
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
-#: Windows that are broadcast at once, about 500 bytes each; further ones take another pass over the documents.
+#: Windows that are broadcast at once, about 500 bytes each; further ones take another pass over the documents,
+#: whose texts are written again between passes.
 BLOCK_WINDOWS = 500_000
 
 SPAN = pa.struct([("first", pa.int32()), ("last", pa.int32())])
@@ -156,10 +157,15 @@ def find_benchmark_windows(docs: DataFrame, items: DataFrame, window_words: int
 
         return table.mapInArrow(run, f"doc_id {id_type}, text binary, {FOUND}")
 
-    indexes = [window_index(docs, windows) for windows in window_blocks(items, window_words, block_windows)]
-    for index in indexes or [None]:
+    folder, index = "", None
+    for number, windows in enumerate(window_blocks(items, window_words, block_windows)):
+        if index:  # what the block before found is written, so that its index can go
+            folder = folder or T.new_run_dir(docs.sparkSession, "decontamination")
+            table = X.saved(table, folder, f"block_{number}")
+            index.destroy()
+        index = window_index(docs, windows)
         table = searched(table, index)
-    return table.drop("text")
+    return (table if index else searched(table, None)).drop("text")
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:

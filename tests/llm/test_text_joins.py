@@ -58,6 +58,14 @@ def test_windows_equal_brute_force(spark, rng):
     check_windows(spark, docs, items, block_windows=40)  # several passes give the same result
 
 
+def test_one_block_of_windows_is_loaded_at_a_time(spark):
+    docs = spark.createDataFrame([(1, "a b c d")], "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, "a b"), (2, "b c"), (3, "c d")], "item_id bigint, text string")
+    found = decontamination.find_benchmark_windows(docs, items, block_windows=1)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert found.first().item_ids == ["1", "2", "3"]
+
+
 def test_no_items_or_no_documents(spark):
     check_windows(spark, [(1, "a b", "", 0)], [])
     check_windows(spark, [], [(1, "a b")])
