@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import LongType, StructField, StructType
 
-from hostwatch.llm.texts import saved
+from hostwatch.llm.texts import per_group, saved
 from hostwatch.sources import tables as T
 
 FAN_OUT = 16
@@ -100,30 +101,34 @@ def numbered(rows: DataFrame, order: list[str], folder: str) -> DataFrame:
             .drop("task", "of", "in", "before"))
 
 
-def _levels(block: pa.Table) -> tuple[pa.Table, list[list[str]]]:
-    """A block in the order of its nodes, and its levels.
+def blocks(nodes: DataFrame, above: DataFrame | None = None) -> DataFrame:
+    """``nodes`` block by block and in order; with ``above``, each block's row of that table comes before its nodes."""
+    rows = nodes.withColumn("block", F.floor(F.col("place") / BLOCK_NODES).cast("bigint"))
+    columns = ["tree", "block", *(c for c in rows.columns if c not in ("tree", "block"))]
+    if above is not None:
+        rows = rows.unionByName(above, allowMissingColumns=True)
+        columns += [c for c in above.columns if c not in columns]
+    return rows.repartition("tree", "block").sortWithinPartitions("tree", "block", "place").select(columns)
 
-    A full first block has three levels in any case, so it need not know whether others follow.
-    """
-    block = block.sort_by("place")
-    return block, fold(block["node"].to_pylist(), alone=block["block"][0].as_py() == 0)
+
+def levels_of(block: int, nodes: list[str]) -> list[list[str]]:
+    """A block's levels. A full first block has three in any case, so it need not know whether others follow."""
+    return fold(nodes, alone=block == 0)
 
 
 def build(nodes: DataFrame, folder: str) -> DataFrame:
-    """``tree``, its ``top`` and, for every block of 4,096 ``nodes``, the ``path`` from the block's top to the tree's.
+    """``tree``, its ``top`` and, for every ``block`` of 4,096 ``nodes``, the ``path`` from the block's top to the tree's.
 
     ``nodes`` have a ``tree``, a ``place`` and a digest ``node``. Each pass writes one upper table.
     """
-    tables = [nodes]
-
-    def top(block: pa.Table) -> pa.Table:
-        block, levels = _levels(block)
-        return pa.table([block["tree"][:1], block["block"][:1], pa.array(levels[-1])], ["tree", "place", "node"])
+    def top(rows: Iterator[tuple]) -> Iterator[tuple]:
+        numbers, digests = zip(*((block, node) for _, block, _, node in rows))
+        yield levels_of(numbers[0], list(digests))[-1]
 
-    kind = nodes.schema["tree"].dataType.simpleString()
+    tables = [nodes]
     for level in count():
-        tops = with_block(tables[-1]).groupBy("tree", "block").applyInArrow(top, f"tree {kind}, place bigint, node string")
-        tables.append(saved(tops, folder, f"level_{level}"))
+        tops = per_group(blocks(tables[-1].select("tree", "place", "node")), ["tree", "block"], top, {"node": pa.string()})
+        tables.append(saved(tops.withColumnRenamed("block", "place"), folder, f"level_{level}"))
         if not tables[-1].where("place > 0").limit(1).count():
             break
     paths = tables[-1].select("tree", F.col("place").alias("block"), F.col("node").alias("top"), F.array().cast(PATH).alias("path"))
@@ -132,22 +137,16 @@ def build(nodes: DataFrame, folder: str) -> DataFrame:
     return paths
 
 
-def with_block(nodes: DataFrame) -> DataFrame:
-    return nodes.withColumn("block", F.floor(F.col("place") / BLOCK_NODES).cast("bigint"))
-
-
 def node_paths(nodes: DataFrame, paths: DataFrame) -> DataFrame:
     """Each of ``nodes`` with the ``top`` of its tree and its ``path`` there; ``paths`` are those of the blocks' tops."""
-    def run(block: pa.Table, above: pa.Table) -> pa.Table:
-        block, levels = _levels(block)
-        rest = above["path"][0].as_py()
-        n = block.num_rows
-        return pa.table([block["tree"], block["place"], pa.array([above["top"][0].as_py()] * n), pa.array([siblings(levels, k) + rest for k in range(n)], PATH_TYPE)],
-                        ["tree", "place", "top", "path"])
+    def judge(rows: Iterator[tuple]) -> Iterator[tuple]:
+        _, block, _, _, top, rest = next(rows)
+        places, digests = zip(*(row[2:4] for row in rows))
+        levels = levels_of(block, list(digests))
+        return ((place, top, siblings(levels, at) + rest) for at, place in enumerate(places))
 
-    kind = nodes.schema["tree"].dataType.simpleString()
-    return with_block(nodes).groupBy("tree", "block").cogroup(paths.groupBy("tree", "block")).applyInArrow(
-        run, f"tree {kind}, place bigint, top string, path {PATH}")
+    rows = blocks(nodes.select("tree", "place", "node"), paths.select("tree", "block", "top", "path"))
+    return per_group(rows, ["tree", "block"], judge, {"place": pa.int64(), "top": pa.string(), "path": PATH_TYPE}).drop("block")
 
 
 def manifest(rows: DataFrame, group: str, order: str, folder: str | None = None) -> DataFrame:
@@ -169,20 +168,19 @@ def manifest(rows: DataFrame, group: str, order: str, folder: str | None = None)
     subroots = numbered(subroots, ["id"], f"{folder}/subroots")
     upper = node_paths(subroots.select("tree", "place", "node"), build(subroots.select("tree", "place", "node"), f"{folder}/dataset"))
     upper = subroots.join(upper.select("place", F.col("top").alias("root"), F.col("path").alias("rest")), "place")
-    blocks = groups.join(upper.select(F.col("id").alias("of"), "root", "rest"), F.col("tree").eqNullSafe(F.col("of"))).select(
+    paths = groups.join(upper.select(F.col("id").alias("of"), "root", "rest"), F.col("tree").eqNullSafe(F.col("of"))).select(
         "tree", "block", "top", "root", F.concat("path", "rest").alias("path"))
 
-    def run(block: pa.Table, above: pa.Table) -> pa.Table:
-        block, levels = _levels(block)
-        rest, found = above["path"][0].as_py(), []
-        for at, (node, changed) in enumerate(zip(block["node"].to_pylist(), block["changed"].to_pylist())):
-            path = siblings(levels, at) + rest
-            found.append((digest("".join(beside["left"] + beside["right"] for beside in path)), copied_path(changed or node, path)))
-        proofs, nodes = zip(*found)
-        same = [pa.array([above[c][0].as_py()] * len(found)) for c in ("top", "root")]
-        return pa.table([block["tree"], block["id"], block["node"], block["changed"], *same, pa.array(proofs), pa.array(nodes, pa.list_(pa.string()))],
-                        [group, order, "leaf", "changed", "subroot", "root", "proof_sha256", "nodes"])
-
-    kinds = [rows.schema[c].dataType.simpleString() for c in (group, order)]
-    return with_block(leaves).groupBy("tree", "block").cogroup(blocks.groupBy("tree", "block")).applyInArrow(
-        run, f"{group} {kinds[0]}, {order} {kinds[1]}, leaf string, changed string, subroot string, root string, proof_sha256 string, nodes array<string>")
+    def judge(rows: Iterator[tuple]) -> Iterator[tuple]:
+        _, block, *_, top, root, path = next(rows)
+        own = [row[3:6] for row in rows]
+        levels = levels_of(block, [leaf for _, leaf, _ in own])
+        for at, (key, leaf, changed) in enumerate(own):
+            beside = siblings(levels, at) + path
+            yield key, leaf, changed, top, root, digest("".join(b["left"] + b["right"] for b in beside)), copied_path(changed or leaf, beside)
+
+    text = pa.string()
+    columns = {order: to_arrow_type(rows.schema[order].dataType), "leaf": text, "changed": text, "subroot": text, "root": text, "proof_sha256": text,
+               "nodes": pa.list_(text)}
+    found = per_group(blocks(leaves.select("tree", "place", "id", "node", "changed"), paths), ["tree", "block"], judge, columns)
+    return found.select(F.col("tree").alias(group), *columns)

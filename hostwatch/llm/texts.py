@@ -6,13 +6,16 @@ work on bytes and no text is decoded.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, groupby, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from hostwatch.sources import tables as T
 
@@ -123,12 +126,30 @@ def window_hashes(words: np.ndarray, offsets: tuple[int, ...]) -> np.ndarray:
     return mixed(total)
 
 
-def saved(df: DataFrame, folder: str, name: str) -> DataFrame:
+def per_group(rows: DataFrame, keys: list[str], judge: Callable[[Iterator[tuple]], Iterable[tuple]], columns: dict[str, pa.DataType]) -> DataFrame:
+    """``keys`` and new ``columns``: what ``judge`` makes of each group of ``rows``, which must lie together and in order.
+
+    ``keys`` are the first columns of ``rows``. Groups stream by, so a task holds no more of one than ``judge`` does.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches, None)
+        if first is None:
+            return
+        types = [*first.schema.types[:len(keys)], *columns.values()]
+        values = (row for batch in chain([first], batches) for row in zip(*(column.to_pylist() for column in batch.columns)))
+        found = ((*key, *row) for key, own in groupby(values, lambda row: row[:len(keys)]) for row in judge(own))
+        while some := list(islice(found, SLICE_ROWS)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), types)], [*keys, *columns])
+
+    return rows.mapInArrow(run, StructType([*(rows.schema[k] for k in keys), *from_arrow_schema(pa.schema(list(columns.items())))]))
+
+
+def saved(df: DataFrame, folder: str, name: str, compression: str = "snappy") -> DataFrame:
     """Write a table below a run folder of the shared storage and read it back.
 
     Later stages read the files, so a lost executor never replays what came before, and Spark knows the
     table's size when it picks a join.
     """
     path = f"{folder}/{name}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -15,18 +15,18 @@ a whole conversation's texts.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import chain, groupby, islice
 from math import inf
-from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hostwatch.llm.texts import per_group
+
 DELETE, INSERT, REROLE, TRUNCATED = 3, 2, 2, 1
 PIECE_TURNS = 16
 #: What may have come before a turn. A conversation may end at the start and after an answer.
@@ -38,7 +38,6 @@ OTHER_ROLE = "o"
 #: A turn without content, or one that was there before: it has to go.
 REJECTED = "-"
 FINDINGS = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
-ROWS_AT_ONCE = 1000
 
 
 class Repair(NamedTuple):
@@ -137,22 +136,6 @@ def align(turns: str) -> tuple[int, str]:
     return int(rest[START]), "".join(audit)
 
 
-def _per_conversation(rows: DataFrame, judge: Callable[[Iterator[tuple]], Iterable[tuple]], columns: dict[str, str]) -> DataFrame:
-    """``conv_id`` and new ``columns``, from what ``judge`` makes of each conversation's rows as they stream by in order."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = next(batches, None)
-        if first is None:
-            return
-        types = [first.schema.field(0).type, *(pa.int64() if kind == "bigint" else pa.string() for kind in columns.values())]
-        turns = (row for batch in chain([first], batches) for row in zip(*(column.to_pylist() for column in batch.columns)))
-        found = ((conv_id, *row) for conv_id, own in groupby(turns, itemgetter(0)) for row in judge(own))
-        while some := list(islice(found, ROWS_AT_ONCE)):
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), types)], ["conv_id", *columns])
-
-    kinds = {"conv_id": rows.schema["conv_id"].dataType.simpleString(), **columns}
-    return rows.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in kinds.items()))
-
-
 def _marked(turns: DataFrame) -> DataFrame:
     """The columns that are used, with a digest of the text that settles the order of turns with one number."""
     return turns.select("conv_id", F.col("turn").cast("bigint").alias("turn"), "role", "text", F.md5("text").alias("mark"))
@@ -197,7 +180,7 @@ def audit_conversations(turns: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("conv_id", "role", "mark").orderBy("turn"))
     fault = F.when(F.col("end") == "", "blank").when(F.col("place") > 1, "duplicate").when(~F.col("end").isin(".", "!", "?"), "truncated")
     rows = rows.withColumn("place", place).withColumn("fault", fault).repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "mark")
-    return _per_conversation(rows.select("conv_id", "turn", "initial", "fault"), _judged, {**dict.fromkeys(FINDINGS, "bigint"), "audit": "string"})
+    return per_group(rows.select("conv_id", "turn", "initial", "fault"), ["conv_id"], _judged, {**dict.fromkeys(FINDINGS, pa.int64()), "audit": pa.string()})
 
 
 def _with_audits(turns: DataFrame, audits: DataFrame) -> DataFrame:
@@ -223,7 +206,8 @@ def repaired_turns(turns: DataFrame, audits: DataFrame) -> DataFrame:
     def judge(rows: Iterator[tuple]) -> Iterator[tuple]:
         return ((place, *turn) for place, turn in enumerate(_mended(rows), 1))
 
-    return _per_conversation(_with_audits(turns, audits), judge, {"place": "bigint", "edit": "string", "role": "string", "text": "string"})
+    return per_group(_with_audits(turns, audits), ["conv_id"], judge,
+                     {"place": pa.int64(), "edit": pa.string(), "role": pa.string(), "text": pa.string()})
 
 
 def repaired_digests(turns: DataFrame, audits: DataFrame) -> DataFrame:
@@ -237,4 +221,4 @@ def repaired_digests(turns: DataFrame, audits: DataFrame) -> DataFrame:
             total.update(("\n" * (place > 0) + f"{role}:{text}").encode())
         yield total.hexdigest(),
 
-    return _per_conversation(_with_audits(turns, audits), judge, {"repaired_sha256": "string"})
+    return per_group(_with_audits(turns, audits), ["conv_id"], judge, {"repaired_sha256": pa.string()})
