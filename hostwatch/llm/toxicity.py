@@ -41,16 +41,25 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> t
     share = min(1.0, sample_rows / max(1, known.count()))
     sample = known.where(X.in_sample(share)).select("doc_id", F.col("toxic").cast("bigint"))
 
+    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in X.slices(batches):
+            texts = batch.column(1).to_pylist()
+            digests = pa.array([np.uint64(xxh3_64_intdigest(text)).view(np.int64) for text in texts], pa.int64())
+            found = pa.array([features(text).astype(np.int32) for text in texts], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), digests, found], ["toxic", "digest", "features"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [(label, text) for b in batches for label, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist())]
-        rows.sort(key=lambda r: xxh3_64_intdigest(r[1]))  # the order must not depend on the partitions
-        weights = ftrl.train([(features(text), 1.0, label) for label, text in rows], 1 << FEATURE_BITS, 1, PASSES, PENALTIES)[:, 0]
+        rows = [(digest.view(np.uint64), label, found.values.to_numpy()) for b in batches for digest, label, found in zip(
+            b.column(1).to_numpy(), b.column(0).to_pylist(), b.column(2))]  # features stay in their batches' memory
+        rows.sort(key=lambda row: row[:2])  # the order must not depend on the partitions
+        weights = ftrl.train([(found, 1.0, label) for _, label, found in rows], 1 << FEATURE_BITS, 1, PASSES, PENALTIES)[:, 0]
         at = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(weights[at])], ["feature", "weight"])
 
-    # The sample has a stated size, so it is broadcast to the documents and learnt in one task.
+    # The sample has a stated size, so it is broadcast to the documents and learnt in one task, which gets no texts.
     texts = docs.select("doc_id", X.utf8().alias("text")).join(F.broadcast(sample), "doc_id").select("toxic", "text")
-    found = texts.repartition(1).mapInArrow(run, "feature bigint, weight double").toPandas()
+    prepared = texts.mapInArrow(prepare, "toxic bigint, digest bigint, features array<int>")
+    found = prepared.repartition(1).mapInArrow(run, "feature bigint, weight double").toPandas()
     return found["feature"].to_numpy(np.int64), found["weight"].to_numpy(np.float64)
 
 
