@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -161,7 +161,7 @@ def shared_incidence(docs: DataFrame) -> DataFrame:
         return block, shingles[first], node, np.full(len(first), len(shingles), np.uint32), np.arange(len(first), dtype=np.uint32)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in X.slices(batches, 4 * X.SLICE_ROWS):
+        for batch in X.slices(batches):
             rows = [x for x in map(entries, batch.column(0).to_pylist()) if x]
             if rows:
                 block, *columns = map(np.concatenate, zip(*rows))
@@ -191,16 +191,20 @@ def _small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def _overlaps(columns: DataFrame, others: DataFrame, once: F.Column) -> DataFrame:
-    """Pairs of sets from two halves of the matrix: their overlap ``common`` there and the ``bound`` that links need.
+def _beside(fields: list[str], row: str = "") -> list[F.Column]:
+    """The fields of another entry of the same column, under names of their own."""
+    return [F.col(row + c).alias(f"other_{c}") for c in fields]
+
+
+def _overlaps(entries: DataFrame, once: F.Column) -> DataFrame:
+    """Pairs of sets from pairs of entries in one column: their overlap ``common`` there and the ``bound`` that links need.
 
     Linked sets share 3/7 of their sizes' sum, so at most 1/7 of it are shingles that only one of them has.
     """
-    other = others.select("shingle", *(F.col(c).alias(f"other_{c}") for c in others.columns if c != "shingle"))
     least, own, theirs = F.expr("(3 * (n + other_n) + 6) div 7"), F.col("n"), F.col("other_n")
     bound = 1 + F.floor(least / 16)
     differing = F.expr(" + ".join(f"bit_count({c} ^ other_{c})" for c in OUTLINE))
-    pairs = columns.join(other, "shingle").where(
+    pairs = entries.where(
         (F.col("label") != F.col("other_label")) & once & (least <= F.least(own, theirs)) & (differing <= F.expr("(n + other_n) div 7"))
         & (F.col("place") < own - least + bound) & (F.col("other_place") < theirs - least + bound))
     return (pairs.groupBy(F.least("node", "other_node").alias("u"), F.greatest("node", "other_node").alias("v"))
@@ -211,30 +215,28 @@ def star_pairs(matrix: DataFrame, turn: int) -> DataFrame:
     """Each set with at most two others, out of one set per column that is drawn anew in each turn.
 
     These are the one with the most similar outline and the one that comes first in the turn's order, which is
-    the same for most of a group. What they leave unconnected is left to the remaining pairs.
+    the same for most of a group. What they leave unconnected is left to the remaining pairs. A column whose sets are all
+    connected draws none. Windows over the columns do it all with one shuffle of the matrix.
     """
-    fields = [c for c in matrix.columns if c != "shingle"]
-    drawn = F.min(F.struct(F.xxhash64("node", "shingle", F.lit(turn)).alias("rank"), *fields)).alias("hub")
-    hubs = matrix.groupBy("shingle").agg(drawn).select("shingle", *(f"hub.{c}" for c in fields))
+    fields, column = [c for c in matrix.columns if c != "shingle"], Window.partitionBy("shingle")
+    hub = F.min(F.struct(F.xxhash64("node", "shingle", F.lit(turn)).alias("rank"), *fields)).over(column)
+    still_open = F.min("label").over(column) != F.max("label").over(column)
+    drawn = matrix.select("*", hub.alias("hub"), still_open.alias("open")).where("open").select(*fields, *_beside(fields, "hub."))
     ends = F.explode(F.array(F.struct(F.col("u").alias("node"), F.col("v").alias("hub")), F.struct(F.col("v").alias("node"), F.col("u").alias("hub"))))
-    chosen = (_overlaps(matrix, hubs, F.lit(True)).select(ends.alias("end"), "differing").select("end.*", "differing").groupBy("node")
+    chosen = (_overlaps(drawn, F.lit(True)).select(ends.alias("end"), "differing").select("end.*", "differing").groupBy("node")
               .agg(F.min_by("hub", F.struct("differing", "hub")).alias("closest"), F.min_by("hub", F.xxhash64("hub", F.lit(turn))).alias("first")))
     return (chosen.select("node", F.explode(F.array("closest", "first")).alias("hub"))
             .select(F.least("node", "hub").alias("u"), F.greatest("node", "hub").alias("v")).distinct())
 
 
-def open_columns(matrix: DataFrame) -> DataFrame:
-    """The matrix without columns whose sets are all connected."""
-    still_open = matrix.groupBy("shingle").agg(F.min("label").alias("one"), F.max("label").alias("other")).where("one != other")
-    return matrix.join(still_open.select("shingle"), "shingle", "left_semi")
-
-
 def remaining_pairs(matrix: DataFrame) -> DataFrame:
     """All pairs of sets that aren't connected yet; a column's largest component is never paired with itself."""
     sizes = matrix.groupBy("shingle", "label").agg(F.count("*").alias("sets"))
-    main = sizes.groupBy("shingle").agg(F.max_by("label", F.struct("sets", "label")).alias("main"))
+    main = sizes.groupBy("shingle").agg(F.max_by("label", F.struct("sets", "label")).alias("main"), F.count("*").alias("labels")).where("labels > 1")
     once = (F.col("other_label") == F.col("main")) | (F.col("node") < F.col("other_node"))
-    return _overlaps(matrix.join(main, "shingle").where("label != main"), matrix, once).where("common >= bound").select("u", "v")
+    outside = matrix.join(main.select("shingle", "main"), "shingle").where("label != main")
+    others = matrix.select("shingle", *_beside([c for c in matrix.columns if c != "shingle"]))
+    return _overlaps(outside.join(others, "shingle"), once).where("common >= bound").select("u", "v")
 
 
 def shingle_sets(docs: DataFrame, keys: DataFrame, matrix: DataFrame) -> DataFrame:
@@ -350,7 +352,6 @@ def similar_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
     for turn in range(STAR_ROUNDS + 1):
         if labels is not None:
             matrix = matrix.drop("label").join(_small(labels), "node", "left").withColumn("label", F.coalesce("label", "node"))
-        matrix = saved(open_columns(matrix), folder, f"matrix_{turn}")
         pairs = star_pairs(matrix, turn) if turn < STAR_ROUNDS else remaining_pairs(matrix)
         found = saved(linked(pairs, sets, f"{folder}/turn_{turn}"), folder, f"links_{turn}")
         if labels is not None:  # what is connected already counts as one edge per set
