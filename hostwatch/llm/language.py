@@ -84,7 +84,7 @@ def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[list[str], np.
     Learns from documents with a text and a language that aren't held out. Frequencies cover all of them;
     the weights are fitted on a fixed sample of about ``sample_rows`` per language.
     """
-    learnt = docs.where("doc_id is not null and text is not null and lang is not null").where(~X.held_out())
+    learnt = docs.select("doc_id", "text", "lang").where("doc_id is not null and text is not null and lang is not null").where(~X.held_out())
     sizes = learnt.groupBy("lang").agg(F.count("*").alias("docs"))
     idf = inverse_frequencies(learnt)
     shared = docs.sparkSession.sparkContext.broadcast(idf)
