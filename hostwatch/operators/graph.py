@@ -42,6 +42,17 @@ def node_label(node: str | Column) -> Column:
     return F.substring(n, F.instr(n, ":") + 1, F.length(n))
 
 
+def event_edges(events: DataFrame, keep: list[str]) -> DataFrame:
+    """The two edges that each event gives, ``ord`` 0 for the spawn and 1 for the action, with the columns to ``keep``."""
+    proc = F.concat(F.lit("process:"), F.coalesce(F.col("process"), F.lit("")))
+    parent = F.concat(F.lit("process:"), F.coalesce(F.col("parent_process"), F.lit("")))
+    relation = F.coalesce(F.col("relation"), X.relation_for("event_type"))
+    spawn = F.struct(parent.alias("source"), proc.alias("target"), F.lit("spawns").alias("relation"), F.lit(0).alias("ord"))
+    action = F.struct(proc.alias("source"), typed_target(F.col("event_type"), F.col("target")).alias("target"),
+                      relation.alias("relation"), F.lit(1).alias("ord"))
+    return events.select(*keep, F.inline(F.array(spawn, action)))
+
+
 def provenance_edges(per_event: DataFrame, session_ids: list[str] | DataFrame | None = None) -> DataFrame:
     """Distinct (session_id, source, target, relation) edges with their first timestamp and label.
 
@@ -53,14 +64,7 @@ def provenance_edges(per_event: DataFrame, session_ids: list[str] | DataFrame |
         events = events.where(F.col("session_id").isin(*session_ids)) if session_ids else events.where(F.lit(False))
     elif session_ids is not None:
         events = events.join(session_ids.select("session_id").distinct(), on="session_id", how="left_semi")
-    proc = F.concat(F.lit("process:"), F.coalesce(F.col("process"), F.lit("")))
-    parent = F.concat(F.lit("process:"), F.coalesce(F.col("parent_process"), F.lit("")))
-    relation = F.coalesce(F.col("relation"), X.relation_for("event_type"))
-    spawn = F.struct(parent.alias("source"), proc.alias("target"), F.lit("spawns").alias("relation"), F.lit(0).alias("ord"))
-    action = F.struct(proc.alias("source"), typed_target(F.col("event_type"), F.col("target")).alias("target"),
-                      relation.alias("relation"), F.lit(1).alias("ord"))
-    exploded = events.select("session_id", "timestamp", "step", "event_id", "label",
-                             F.inline(F.array(spawn, action)))
+    exploded = event_edges(events, ["session_id", "timestamp", "step", "event_id", "label"])
     first = F.struct("timestamp", "step", "event_id", "ord")
     edges = exploded.groupBy("session_id", "source", "target", "relation").agg(
         F.min_by(F.struct("timestamp", "label"), first).alias("_first"))
@@ -71,6 +75,17 @@ def provenance_edges(per_event: DataFrame, session_ids: list[str] | DataFrame |
     )
 
 
+def edge_evidence(per_event: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Provenance edges of the sessions in ``alerts`` (``session_id``, ``score``) with what stands behind each.
+
+    That is the number of events that give the edge, their earliest and latest time and their attack techniques.
+    """
+    exploded = event_edges(per_event.join(alerts, "session_id"), ["session_id", "score", "timestamp", "mitre_technique"])
+    return exploded.groupBy("session_id", "source", "target", "relation").agg(
+        F.first("score").alias("score"), F.count("*").alias("events"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"),
+        F.array_sort(F.collect_set(F.nullif("mitre_technique", F.lit("")))).alias("techniques"))
+
+
 def graph_degree(edges: DataFrame, limit: int = 10) -> DataFrame:
     """Nodes of the given edges ranked by total degree, outgoing, then node; first ``limit``."""
     ends = edges.select(F.inline(F.array(

@@ -105,6 +105,32 @@ def leak_audit(records: DataFrame, salt: Column) -> DataFrame:
     return rows.withColumn("pass", F.col("leaking_rows") == 0)
 
 
+def as_analytics(normalised: DataFrame, time_text: str | None = None) -> DataFrame:
+    """Normalised rows mapped onto the analytics event columns; ``timestamp`` is NULL where the time can't be parsed.
+
+    The delivered time is kept as a column ``time_text`` of that name, if given.
+    """
+    # A time without an offset is UTC, whatever the session's time zone.
+    text = F.col("timestamp")
+    ts = F.try_to_timestamp(F.when(text.rlike(r"^\S+[T ][0-9:.]+$"), F.concat(text, F.lit("Z")))
+                            .when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.concat(text, F.lit("T00:00:00Z"))).otherwise(text))
+    flags = {f: F.col(f).cast("int") for f in schema.FLAG_COLUMNS}
+    return normalised.select(
+        F.col("event_token").alias("event_id"), ts.alias("timestamp"),
+        F.col("host_token").alias("host_id"), F.col("user_token").alias("user_hash"),
+        F.col("session_token").alias("session_id"), "step", "parent_process", "process", "event_type",
+        F.col("target_token").alias("target"), X.relation_for("event_type").alias("relation"),
+        *[v.alias(k) for k, v in flags.items()],
+        "file_write_count", "bytes_out", "command_risk", "scenario", "mitre_technique", "label", "data_source",
+        *([text.alias(time_text)] if time_text else []),
+    )
+
+
+def to_analytics(normalised: DataFrame) -> DataFrame:
+    """Normalised rows with a parsable ISO-8601 time, as analytics events."""
+    return as_analytics(normalised).where(F.col("timestamp").isNotNull())
+
+
 def camel(name: str) -> str:
     head, *rest = name.split("_")
     return head + "".join(p[:1].upper() + p[1:] for p in rest)

@@ -296,25 +296,72 @@ def split_summary(split_sessions: DataFrame) -> DataFrame:
     )
 
 
-def investigation_queue(sessions: DataFrame, threshold: float = 0.5, limit: int = 20) -> DataFrame:
-    """Rank by alert, score (= rule_risk / 100), rule risk, session_id; first ``limit`` rows."""
-    scored = sessions.select(
-        "session_id", "timestamp", "host_id", "scenario", "rule_risk",
-        (F.col("rule_risk") / F.lit(100.0)).alias("score"),
-    ).withColumn("alert", F.col("score") >= F.lit(threshold))
+def ranked_queue(scored: DataFrame, threshold: float, limit: int, score_name: str) -> DataFrame:
+    """Rank by alert, ``score``, rule risk and session_id; the first ``limit`` rows, with the rounded score as ``score_name``."""
     order = [F.col("alert").desc(), F.col("score").desc(), F.col("rule_risk").desc(), F.col("session_id").asc()]
-    top = scored.orderBy(*order).limit(limit)
+    top = scored.withColumn("alert", F.col("score") >= F.lit(threshold)).orderBy(*order).limit(limit)
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "session_id",
         F.concat(X.utc_text("timestamp"), F.lit(" UTC")).alias("start"),
         "host_id", "scenario",
-        F.bround("score", 3).alias("score"),
+        F.bround("score", 3).alias(score_name),
         F.bround("rule_risk", 1).alias("rule_risk"),
         "alert",
     )
 
 
+def investigation_queue(sessions: DataFrame, threshold: float = 0.5, limit: int = 20) -> DataFrame:
+    """The sessions to look at first by rule risk alone; their score is a hundredth of it."""
+    return ranked_queue(sessions.withColumn("score", F.col("rule_risk") / F.lit(100.0)), threshold, limit, "score")
+
+
+VIEW_METRICS = {
+    "total": ["sessions", "events", "alerts", "queue_rate", "attacks"],
+    "scenario": ["alert_rate"],
+    "hour": ["mean_score", "alert_rate"],
+}
+
+
+def analyst_view(scored: DataFrame, scenarios: list[str] | None = None, hosts: list[str] | None = None, threshold: float = 0.5,
+                 hours: int = 36) -> DataFrame:
+    """Headline figures, alert rate per scenario and scores of the latest hours, for the chosen sessions: one value per row.
+
+    ``None`` chooses all, an empty list none. Grouping sets give all three sections from one aggregation.
+    """
+    chosen = scored
+    for column, values in (("scenario", scenarios), ("host_id", hosts)):
+        if values is not None:
+            chosen = chosen.where(F.col(column).isin(*values) if values else F.lit(False))
+    rows = chosen.select(X.utc_hour("timestamp").alias("hour"), "scenario", "event_count", "score", "label",
+                         (F.col("score") >= threshold).cast("int").alias("alert"))
+    section = F.when(F.grouping("scenario") == 0, "scenario").when(F.grouping("hour") == 0, "hour").otherwise("total")
+    grouped = rows.groupingSets([[], ["scenario"], ["hour"]], "scenario", "hour").agg(
+        section.alias("section"), F.count("*").alias("sessions"), F.sum("event_count").alias("events"), F.sum("alert").alias("alerts"),
+        F.avg("alert").alias("alert_rate"), F.avg("alert").alias("queue_rate"), F.avg("score").alias("mean_score"),
+        F.count(F.when(F.col("label") == 1, 1)).alias("attacks"))
+    latest = F.row_number().over(Window.partitionBy("section").orderBy(F.desc("hour")))
+    kept = grouped.withColumn("latest", latest).where((F.col("section") != "hour") | (F.col("latest") <= hours))
+    item = F.when(F.col("section") == "scenario", F.col("scenario")).when(F.col("section") == "hour", X.utc_text("hour", "yyyy-MM-dd HH:00")).otherwise("")
+    metrics = [F.struct(F.lit(s).alias("of"), F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for s, names in VIEW_METRICS.items() for m in names]
+    return kept.select("section", item.alias("item"), F.inline(F.array(*metrics))).where("of = section").drop("of")
+
+
+def technique_coverage(events: DataFrame, catalog: DataFrame, scored: DataFrame) -> DataFrame:
+    """Sessions that show each catalogued attack technique, and how many of them raise an alert.
+
+    ``events`` has one row per event with a session. Techniques are matched with their scenario; a session counts once for each
+    that it shows. The catalogue is a fixed dimension, so its pairs are broadcast and cut the events down before any shuffle.
+    """
+    pairs = catalog.where("is_attack").select("scenario", F.explode("techniques").alias("technique")).where("technique is not null").distinct()
+    shown = events.select("session_id", "scenario", F.col("mitre_technique").alias("technique")).join(F.broadcast(pairs), ["scenario", "technique"]).distinct()
+    counts = shown.join(scored.select("session_id", "alert"), "session_id").groupBy("scenario", "technique").agg(
+        F.count("*").alias("sessions"), F.count(F.when(F.col("alert"), 1)).alias("alerted"))
+    found = pairs.join(counts, ["scenario", "technique"], "left").select(
+        "scenario", "technique", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("sessions", "alerted")))
+    return found.withColumn("alert_rate", F.when(F.col("sessions") > 0, F.col("alerted") / F.col("sessions")))
+
+
 def top_coefficients(model_row: DataFrame, limit: int = 10) -> DataFrame:
     """Features by absolute weight (intercept left out), descending, then name."""
     pairs = model_row.select(F.inline(F.arrays_zip(

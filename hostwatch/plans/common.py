@@ -75,13 +75,13 @@ def run_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return out_dir if out_dir else T.new_run_dir(spark, job)
 
 
-def choose_model(spark: SparkSession, root: str, model_id: int | None = None):
-    """The chosen detector row: by id, or the highest version of the flat session model."""
+def choose_model(spark: SparkSession, root: str, model_id: int | None = None, model_name: str = schema.DEFAULT_MODEL_NAME):
+    """The chosen detector row: by id, or the highest version of a family, by default the flat session model."""
     models = T.detector_models(spark, root)
-    wanted = F.col("model_name") == schema.DEFAULT_MODEL_NAME if model_id is None else F.col("model_id") == model_id
+    wanted = F.col("model_name") == model_name if model_id is None else F.col("model_id") == model_id
     row = models.where(wanted).orderBy(F.desc("version"), F.desc("model_id")).first()
     if row is None:
-        raise KeyError("no flat session detector in detector_models" if model_id is None else f"no detector model {model_id}")
+        raise KeyError(f"no {model_name} detector in detector_models" if model_id is None else f"no detector model {model_id}")
     return row
 
 

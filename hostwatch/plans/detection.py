@@ -137,15 +137,20 @@ def session_scoring_job(spark: SparkSession, root: str, seed: int = SP.DEFAULT_S
                         out_dir: str | None = None) -> DataFrame:
     """Sessions, host split, balanced logistic fit on training hosts, scores and holdout metrics."""
     run = C.run_dir(spark, "session_scoring", out_dir)
-    sess = C.materialize(C.sessions(spark, root), "sessions", run)
-    split, model = split_and_fit(sess, schema.MODEL_FEATURES, seed)
-    model.to_frame(spark).write.mode("overwrite").parquet(f"{run}/model")
-    scored = split.select("session_id", "host_id", "label", "rule_risk", "is_test", "scenario",
+    scored = fit_and_score(C.materialize(C.sessions(spark, root), "sessions", run), run, seed)
+    return scored.select("session_id", "host_id", "label", "rule_risk", "is_test", "ml_score", "alert")
+
+
+def fit_and_score(sessions: DataFrame, run: str, seed: int = SP.DEFAULT_SEED) -> DataFrame:
+    """Fit the detector on training hosts and score all ``sessions``; writes model, scores and holdout metrics below ``run``."""
+    split, model = split_and_fit(sessions, schema.MODEL_FEATURES, seed)
+    model.to_frame(sessions.sparkSession).write.mode("overwrite").parquet(f"{run}/model")
+    scored = split.select("session_id", "host_id", "label", "rule_risk", "is_test", "scenario", "event_count",
                           *schema.MODEL_FEATURES, model.score().alias("ml_score"))
     scored = C.materialize(scored.withColumn("alert", F.col("ml_score") >= F.lit(0.5)), "scores", run)
     test = scored.where(F.col("is_test")).withColumnRenamed("ml_score", "score")
     holdout_metrics(test).write.mode("overwrite").parquet(f"{run}/holdout_metrics")
-    return scored.select("session_id", "host_id", "label", "rule_risk", "is_test", "ml_score", "alert")
+    return scored
 
 
 def lift_checks(spark: SparkSession, root: str, seed: int = SP.DEFAULT_SEED) -> DataFrame:

@@ -77,28 +77,10 @@ def leak_audit(spark: SparkSession, root: str, salt: str | None = None, salt_env
     return P.leak_audit(T.sensor_records(spark, root), salt_col)
 
 
-def to_analytics(normalised: DataFrame) -> DataFrame:
-    """Normalised rows with a parsable ISO-8601 time mapped onto the analytics event columns."""
-    # A time without an offset is UTC, whatever the session's time zone.
-    text = F.col("timestamp")
-    ts = F.try_to_timestamp(F.when(text.rlike(r"^\S+[T ][0-9:.]+$"), F.concat(text, F.lit("Z")))
-                            .when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.concat(text, F.lit("T00:00:00Z"))).otherwise(text))
-    flags = {f: F.col(f).cast("int") for f in schema.FLAG_COLUMNS}
-    mapped = normalised.select(
-        F.col("event_token").alias("event_id"), ts.alias("timestamp"),
-        F.col("host_token").alias("host_id"), F.col("user_token").alias("user_hash"),
-        F.col("session_token").alias("session_id"), "step", "parent_process", "process", "event_type",
-        F.col("target_token").alias("target"), X.relation_for("event_type").alias("relation"),
-        *[v.alias(k) for k, v in flags.items()],
-        "file_write_count", "bytes_out", "command_risk", "scenario", "mitre_technique", "label", "data_source",
-    )
-    return mapped.where(F.col("timestamp").isNotNull())
-
-
 def normalised_to_analytics(spark: SparkSession, root: str, salt: str | None = None,
                             salt_env: str = SALT_ENV) -> DataFrame:
     salt_col = P.salt_column(spark, resolve_salt(salt, salt_env))
-    mapped = to_analytics(P.normalise(T.sensor_records(spark, root), salt_col))
+    mapped = P.to_analytics(P.normalise(T.sensor_records(spark, root), salt_col))
     return mapped.select("event_id", "timestamp", "host_id", "user_hash", "session_id", "step", "process",
                          "event_type", "target", "relation", "signed", "network_beacon", "bytes_out", "label")
 

@@ -8,10 +8,11 @@ a file holding most lines is split by AQE's skew handling rather than landing in
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostwatch import schema
+from hostwatch.operators.ranking import ordinal_rank
 
 # A field after its comma: plain text and quoted parts, in which commas are text. The quantifiers never give
 # back what they took, so a line with thousands of quotes needs no deeper stack than one without.
@@ -43,6 +44,17 @@ def split_fields(line: Column) -> Column:
     ).otherwise(f))
 
 
+def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The text lines of a folder of CSV files, numbered within each file: ``file_name``, ``line_no`` and ``line``.
+
+    A large file is read in many tasks. Its lines are put in order by the block and row that they were read from.
+    """
+    text = spark.read.text(folder, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"), F.col("value").alias("line"))
+    return ordinal_rank(text, ["block", "row"], group=["file_name"], rank_col="line_no").select("file_name", F.col("line_no").cast("int"), "line")
+
+
 def headers(lines: DataFrame) -> DataFrame:
     """One row per file: its header names (line 1)."""
     return lines.where(F.col("line_no") == 1).select(

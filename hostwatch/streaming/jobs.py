@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -23,6 +23,7 @@ from hostwatch.operators import sessions as S
 from hostwatch.operators.logistic import LogisticModel
 from hostwatch.streaming import operators as O
 from hostwatch.streaming import sinks
+from hostwatch.streaming.lateness import drop_log
 from hostwatch.streaming.sources import DEFAULT_FILES_PER_BATCH, file_stream
 
 SESSION_BUCKETS = 256
@@ -33,30 +34,18 @@ class LeakStop(RuntimeError):
 
 
 def _start(stream: DataFrame, checkpoint: str, mode: str, name: str, available_now: bool,
-           batch_fn: Callable[[DataFrame, int], None] | None = None, path: str | None = None) -> StreamingQuery:
+           batch_fn: Callable[[DataFrame, int], None]) -> StreamingQuery:
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    if batch_fn is not None:
-        return writer.foreachBatch(batch_fn).start()
-    return writer.format("parquet").start(path)
+    log = drop_log(stream.sparkSession)
+    query = writer.foreachBatch(batch_fn).start()
+    log.watch(query, drop_folder(checkpoint))
+    return query
 
 
-def progress_counters(query: StreamingQuery) -> list[dict]:
-    """Rows read and rows dropped by the watermark for each batch the query ran in this process."""
-    rows = []
-    for p in query.recentProgress:
-        dropped = sum(int(s.get("numRowsDroppedByWatermark", 0) or 0) for s in p.get("stateOperators", []))
-        rows.append({"batch_id": int(p["batchId"]), "rows_read": int(p.get("numInputRows", 0)),
-                     "dropped_late": dropped})
-    return rows
-
-
-def write_counters(spark: SparkSession, query: StreamingQuery, path: str) -> None:
-    """Append this run's per-batch counters to ``path`` (a restart adds its own rows)."""
-    rows = progress_counters(query)
-    if rows:
-        spark.createDataFrame(rows, "batch_id bigint, rows_read bigint, dropped_late bigint").write.mode(
-            "append").parquet(path)
+def drop_folder(checkpoint: str) -> str:
+    """Where a job counts the events that came too late for its watermark (see ``lateness.dropped_events``)."""
+    return f"{checkpoint.rstrip('/')}-dropped"
 
 
 # --- event de-duplication -------------------------------------------------------------------
@@ -87,7 +76,7 @@ def dedup_result(spark: SparkSession, out: str) -> DataFrame:
 def hourly_volume_job(spark: SparkSession, landing: str, schema: StructType, table: str, checkpoint: str,
                       files_per_batch: int = DEFAULT_FILES_PER_BATCH, available_now: bool = True,
                       delay: str = O.LATE_EVENT_DELAY) -> StreamingQuery:
-    """Event counts per hour; events later than ``delay`` are dropped, as ``write_counters`` reports."""
+    """Event counts per hour; events later than ``delay`` are dropped and counted."""
     hourly = O.hourly_volume(file_stream(spark, landing, schema, files_per_batch), delay)
     return _start(hourly, checkpoint, "update", "hourly_volume", available_now,
                   batch_fn=lambda df, bid: sinks.write_version(df, bid, table))
@@ -136,6 +125,18 @@ def session_scoring_job(spark: SparkSession, landing: str, schema: StructType, m
     return _start(out, checkpoint, "append", "session_scoring", available_now, batch_fn=_closed_runs_writer(table))
 
 
+def window_risk_job(spark: SparkSession, landing: str, schema: StructType, common: DataFrame, table: str, checkpoint: str,
+                    files_per_batch: int = DEFAULT_FILES_PER_BATCH, available_now: bool = True,
+                    delay: str = O.LATE_EVENT_DELAY) -> StreamingQuery:
+    """Rule risk of sessions over sliding windows, each passed on once it closes, while its session may still run."""
+    risk = O.window_risk(file_stream(spark, landing, schema, files_per_batch), common, delay=delay)
+    return _start(risk, checkpoint, "append", "window_risk", available_now, batch_fn=_closed_runs_writer(table))
+
+
+def window_risk_result(spark: SparkSession, table: str) -> DataFrame:
+    return sinks.read_current(spark, table, ["session_id", "window_start"])
+
+
 # --- bounded evidence -----------------------------------------------------------------------
 
 def bounded_evidence_job(spark: SparkSession, landing: str, schema: StructType, table: str, checkpoint: str,
@@ -251,31 +252,34 @@ def session_merge_result(spark: SparkSession, table: str) -> DataFrame:
 COUNTER_SCHEMA = "batch_id bigint, read bigint, emitted bigint, leaks bigint"
 
 
+def _write_audited(batch: DataFrame, batch_id: int, salt: str, counters: str, write: Callable[[DataFrame], None]) -> None:
+    """Normalise a batch and ``write`` it, in one pass that also audits it; rows that still hold a raw value are held back.
+
+    Any such row raises, after the batch's counts are written and before the batch is committed, so the query stops.
+    """
+    session, seen = batch.sparkSession, Observation()
+    leaks = F.greatest(*[F.col(f"leak_{c}") for c in P.RAW_AUDIT_COLUMNS])
+    audited = P.normalise_with_leaks(batch, P.salt_column(session, salt)).observe(
+        seen, F.count(F.lit(1)).alias("read"), F.coalesce(F.sum(leaks), F.lit(0)).alias("leaks"))
+    write(audited.where(leaks == 0).select(*P.NORMALISED_COLUMNS))
+    read, leaking = int(seen.get["read"]), int(seen.get["leaks"])
+    sinks.write_version(session.createDataFrame([(int(batch_id), read, read - leaking, leaking)], COUNTER_SCHEMA), batch_id, counters)
+    if leaking:
+        raise LeakStop(f"batch {batch_id}: {leaking} rows still hold a raw value")
+
+
 def sensor_normalise_job(spark: SparkSession, landing: str, schema: StructType, salt: str, out: str,
                          counters: str, checkpoint: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH,
                          available_now: bool = True) -> StreamingQuery:
     """Normalise sensor records batch by batch into JSON lines, with read/emitted/leak counters.
 
     Each batch is written as its own JSON-lines folder (overwritten on replay, so a restart neither
-    loses nor repeats rows) and its counters as one row. A batch whose output still holds a raw
-    identifier raises, which stops the query before the batch is committed.
+    loses nor repeats rows) and its counters as one row. A raw identifier in the output stops the query.
     """
     P.check_salt(salt)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        salt_col = P.salt_column(session, salt)
-        flags = P.leak_flags(batch, salt_col)
-        sums = flags.agg(F.count(F.lit(1)).alias("read"),
-                         F.coalesce(F.sum(F.greatest(*[F.col(f"leak_{c}") for c in P.RAW_AUDIT_COLUMNS])),
-                                    F.lit(0)).alias("leaks")).first()
-        read, leaks = int(sums["read"]), int(sums["leaks"])
-        if leaks > 0:
-            raise LeakStop(f"batch {batch_id}: {leaks} output rows still hold a raw value")
-        sinks.write_version(P.json_lines_projection(P.normalise(batch, salt_col)), batch_id, out, fmt="json")
-        emitted = session.read.json(f"{out}/{sinks.BATCH_COLUMN}={int(batch_id)}").count() if read else 0
-        session.createDataFrame([(int(batch_id), read, emitted, leaks)], COUNTER_SCHEMA).write.mode(
-            "overwrite").parquet(f"{counters}/{sinks.BATCH_COLUMN}={int(batch_id)}")
+        _write_audited(batch, batch_id, salt, counters, lambda rows: sinks.write_version(P.json_lines_projection(rows), batch_id, out, fmt="json"))
 
     stream = file_stream(spark, landing, schema, files_per_batch)
     return _start(stream, checkpoint, "append", "sensor_normalise", available_now, batch_fn=run)
@@ -284,3 +288,46 @@ def sensor_normalise_job(spark: SparkSession, landing: str, schema: StructType,
 def sensor_normalise_result(spark: SparkSession, out: str, json_schema: StructType) -> DataFrame:
     return P.from_json_lines(sinks.read_versions(spark, out, fmt="json", schema=json_schema).drop(
         sinks.BATCH_COLUMN)).select(*P.NORMALISED_COLUMNS)
+
+
+# --- detection on tokenised sensor events ---------------------------------------------------
+
+def private_events_job(spark: SparkSession, landing: str, schema: StructType, salt: str, events: str, checkpoint: str,
+                       files_per_batch: int = DEFAULT_FILES_PER_BATCH, available_now: bool = True) -> StreamingQuery:
+    """Turn raw sensor records into audited analytics events with tokens for identifiers, for other live jobs to read.
+
+    Records whose time can't be parsed are set apart with their text. A short salt is refused before anything is read.
+    """
+    P.check_salt(salt)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        def write(rows: DataFrame) -> None:
+            named = P.as_analytics(rows, "time_text").withColumn("parsed", F.col("timestamp").isNotNull())
+            named.write.mode("overwrite").partitionBy("parsed").parquet(f"{events}/batch-{batch_id:012d}")
+
+        _write_audited(batch, batch_id, salt, f"{events}-counters", write)
+
+    stream = file_stream(spark, landing, schema, files_per_batch)
+    return _start(stream, checkpoint, "append", "private_events", available_now, batch_fn=run)
+
+
+def private_events_path(events: str, parsed: bool = True) -> str:
+    """The files of events with a time, for ``file_stream``, or of the quarantined ones."""
+    return f"{events}/*/parsed={str(parsed).lower()}"
+
+
+def sensor_detection_jobs(spark: SparkSession, landing: str, schema: StructType, salt: str, model_row, common: DataFrame, events: str, table: str,
+                          checkpoint: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH, available_now: bool = True,
+                          delay: str = O.LATE_EVENT_DELAY) -> tuple[StreamingQuery, StreamingQuery]:
+    """Live detection that never sees raw identifiers: one query makes private events, the next scores their sessions.
+
+    The second reads only files that the first has audited and committed. With ``available_now`` it starts when the first is
+    done, else both run side by side. Repeated records, also from a batch that ran twice, count once.
+    """
+    private = private_events_job(spark, landing, schema, salt, events, f"{checkpoint}/private", files_per_batch, available_now)
+    if available_now:
+        private.awaitTermination()
+    event_schema = P.as_analytics(P.normalise(spark.createDataFrame([], schema), F.lit(""))).schema
+    scored = session_scoring_job(spark, private_events_path(events), event_schema, model_row, common, table, f"{checkpoint}/scored",
+                                 files_per_batch, available_now, delay)
+    return private, scored
