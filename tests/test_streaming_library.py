@@ -3,10 +3,11 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from hostwatch.streaming import feed, lateness, sinks
 from hostwatch.streaming import jobs as J
-from hostwatch.streaming import sinks
 
 EVENT_COLUMNS = ("event_id string, timestamp timestamp, host_id string, session_id string, step int, "
                  "process string, signed int, notarized int, gatekeeper_bypass int, xprotect_detection int, "
@@ -87,3 +88,86 @@ def test_bounded_evidence_stream_caps_state(spark):
     got = J.bounded_evidence_result(spark, f"{run}/table").orderBy("position").collect()
     assert [(r["event_id"], r["position"]) for r in got] == [("e3", 4), ("e4", 5)]
     assert {(r["dropped"], r["high_water"]) for r in got} == {(3, 2)}
+
+
+def test_dropped_events_are_counted_per_batch_over_restarts(spark):
+    run = scratch()
+    batches = [[event("e1", 0, "s1")], [event("e2", 600, "s1"), event("e3", 590, "s1")], [event("e4", 1, "s1"), event("e5", 2, "s1"), event("e6", 601, "s1")]]
+    for rows in batches:  # each in a run of its own
+        write_file(spark, rows, f"{run}/landing")
+        schema = spark.read.parquet(f"{run}/landing").schema
+        query = J.hourly_volume_job(spark, f"{run}/landing", schema, f"{run}/table", f"{run}/ck", delay="60 minutes")
+        query.awaitTermination()
+        lateness.drop_log(spark).settle(query)
+    counts = lateness.dropped_events(spark, J.drop_folder(f"{run}/ck")).groupBy("batch_id").agg(F.sum("dropped").alias("n"), F.sum("rows_read").alias("rows"))
+    assert sum(r.rows for r in counts.collect()) == 6
+    assert counts.agg(F.sum("n")).first()[0] == 2
+    assert J.hourly_volume_result(spark, f"{run}/table").agg(F.sum("events")).first()[0] == 4
+
+
+def test_feed_bounds_batches_by_rows_and_resumes(spark):
+    run = scratch()
+    events = spark.createDataFrame([event(f"e{k % 9}", k, "s1", received_minutes=100 - k) for k in range(11)], EVENT_COLUMNS).repartition(3)
+    feed.store_arrivals(events, f"{run}/stored")
+    arguments = (spark, f"{run}/stored", f"{run}/landing", f"{run}/account", f"{run}/ck", 4)
+    assert feed.feed_events(*arguments, batches=1) == 1
+    feed.feed_events(*arguments)
+    feed.feed_events(*arguments)  # nothing is left to feed
+    got = [tuple(r) for r in feed.fed_batches(spark, f"{run}/account").orderBy("batch").collect()]
+    assert [row[:3] for row in got] == [(1, 4, 4), (2, 4, 4), (3, 3, 3)] and got[0][3] == T0 + dt.timedelta(minutes=90)
+    assert all(before[4] < after[3] for before, after in zip(got, got[1:]))
+    landed = spark.read.option("recursiveFileLookup", "true").parquet(f"{run}/landing")
+    assert sorted(map(str, landed.collect())) == sorted(map(str, events.collect()))
+    feed.store_arrivals(events.limit(0), f"{run}/none")
+    assert feed.feed_events(spark, f"{run}/none", f"{run}/l", f"{run}/a", f"{run}/c", 4) == 0
+
+
+def test_window_risk_is_passed_on_while_the_session_runs(spark):
+    run = scratch()
+    common = spark.createDataFrame([("Finder", True)], "process string, _common boolean")
+    for rows in ([event("e1", 1, "s1", beacon=1), event("e2", 7, "s1", beacon=1)], [event("e3", 200, "s1")], [event("e4", 201, "s1")]):
+        write_file(spark, rows, f"{run}/landing")
+    schema = spark.read.parquet(f"{run}/landing").schema
+    J.window_risk_job(spark, f"{run}/landing", schema, common, f"{run}/table", f"{run}/ck", delay="10 minutes").awaitTermination()
+    got = J.window_risk_result(spark, f"{run}/table").orderBy("window_start").collect()
+    minutes = [(r.window_start - T0).total_seconds() / 60 for r in got]
+    assert list(zip(minutes, (r.event_count for r in got), (r.rule_risk for r in got)))[:3] == [(-5, 1, 9.0), (0, 2, 18.0), (5, 1, 9.0)]
+
+
+SENSOR_ROW = dict(event_id="raw-event-1", host_id="mbp-alice", user_hash="alice", session_id="raw-session-1", step=0, parent_process="/sbin/launchd",
+                  process="/Applications/Mail.app/Mail", event_type="exec", target="/Users/alice/x", signed=True, notarized=True, gatekeeper_bypass=False,
+                  xprotect_detection=False, privilege_escalation=False, persistence_write=False, sensitive_access=False, network_beacon=True,
+                  file_write_count=0, bytes_out=5, command_risk=0.1, scenario="benign", mitre_technique="", label=0, data_source="es-sensor")
+
+
+def sensor_stream(spark, run, rows):
+    """Made-up sensor records, the changes to ``SENSOR_ROW`` given, and the schema of the landing folder."""
+    schema = ", ".join(f"{c} {'boolean' if isinstance(v, bool) else 'bigint' if c in ('file_write_count', 'bytes_out') else 'int' if isinstance(v, int) else 'double' if isinstance(v, float) else 'string'}"
+                       for c, v in SENSOR_ROW.items()) + ", timestamp string"
+    for row in rows:
+        spark.createDataFrame([tuple({**SENSOR_ROW, **row}.values())], schema).write.mode("append").parquet(f"{run}/landing")
+    return spark.read.parquet(f"{run}/landing").schema
+
+
+def test_private_events_hold_no_raw_value_and_quarantine_bad_times(spark):
+    run, salt = scratch(), "made-up-salt-for-this-test"
+    schema = sensor_stream(spark, run, [{"timestamp": "2026-03-02T09:00:00Z"}, {"timestamp": "yesterday", "event_id": "raw-event-2"}])
+    J.private_events_job(spark, f"{run}/landing", schema, salt, f"{run}/events", f"{run}/ck").awaitTermination()
+    good, bad = (spark.read.parquet(J.private_events_path(f"{run}/events", parsed)).collect() for parsed in (True, False))
+    assert len(good) == len(bad) == 1 and bad[0].time_text == "yesterday" and good[0].process == "Mail"
+    assert not any(raw in str(row) for row in good + bad for raw in ("alice", "raw-event", "raw-session"))
+    with pytest.raises(ValueError):
+        J.private_events_job(spark, f"{run}/nowhere", schema, "short", f"{run}/events", f"{run}/ck2")
+
+
+def test_a_leak_stops_the_query_and_is_not_written(spark):
+    run, salt = scratch(), "made-up-salt-for-this-test"
+    # The account name is also the program's, so the process column still shows it.
+    schema = sensor_stream(spark, run, [{"timestamp": "2026-03-02T09:00:00Z", "user_hash": "Mail"}])
+    for start in (lambda: J.private_events_job(spark, f"{run}/landing", schema, salt, f"{run}/events", f"{run}/ck"),
+                  lambda: J.sensor_normalise_job(spark, f"{run}/landing", schema, salt, f"{run}/json", f"{run}/json-counters", f"{run}/ck2")):
+        with pytest.raises(Exception, match="raw value"):
+            start().awaitTermination()
+    counted = sinks.read_versions(spark, f"{run}/json-counters").first()
+    assert (counted.read, counted.emitted, counted.leaks) == (1, 0, 1)
+    assert spark.read.text(f"{run}/json", recursiveFileLookup=True).count() == 0
