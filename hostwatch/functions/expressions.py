@@ -86,6 +86,11 @@ def utc_hour(ts: str | Column) -> Column:
     return F.timestamp_micros(F.floor(micros / F.lit(3_600_000_000)) * F.lit(3_600_000_000))
 
 
+def utc_day(ts: str | Column) -> Column:
+    """The UTC date of a timestamp, independent of the session time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
 def utc_text(ts: str | Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Format a timestamp in UTC whatever the session time zone."""
     local = col(ts).cast("timestamp_ntz")

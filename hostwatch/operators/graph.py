@@ -86,6 +86,37 @@ def edge_evidence(per_event: DataFrame, alerts: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set(F.nullif("mitre_technique", F.lit("")))).alias("techniques"))
 
 
+def graph_growth(events: DataFrame, last_day: Column, keep: int = 7) -> DataFrame:
+    """Each host's graph day by day: live edges and nodes, and the edges that are new or pruned.
+
+    ``events`` has one row per event with its ``day``. An edge is live for ``keep`` days from each day on which the host
+    gave it. Only days on which something starts or ends are computed; the days between repeat their sums.
+    """
+    given = event_edges(events, ["host_id", "day"])
+    things = given.select("host_id", "day", F.inline(F.array(
+        F.struct(F.lit(True).alias("is_edge"), node_id(F.struct("source", "target", "relation")).alias("thing")),
+        F.struct(F.lit(False).alias("is_edge"), node_id("source").alias("thing")),
+        F.struct(F.lit(False).alias("is_edge"), node_id("target").alias("thing"))))).distinct()
+    order = Window.partitionBy("host_id", "is_edge", "thing").orderBy("day")
+    seen = things.select("host_id", "is_edge", "day", F.lag("day").over(order).alias("before"), F.lead("day").over(order).alias("after"))
+    starts = F.col("before").isNull() | (F.date_add("before", keep) < F.col("day"))
+    ends = F.col("after").isNull() | (F.date_add("day", keep) < F.col("after"))
+    changes = seen.select("host_id", "is_edge", F.inline(F.array(
+        F.struct("day", starts.cast("int").alias("new"), F.lit(0).alias("pruned")),
+        F.struct(F.date_add("day", keep).alias("day"), F.lit(0).alias("new"), ends.cast("int").alias("pruned"))))).where(
+        (F.col("new") + F.col("pruned") > 0) & (F.col("day") <= last_day))
+    edge = lambda c: F.sum(F.when(F.col("is_edge"), F.col(c)).otherwise(0))
+    node = F.sum(F.when(F.col("is_edge"), 0).otherwise(F.col("new") - F.col("pruned")))
+    daily = changes.groupBy("host_id", "day").agg(edge("new").alias("new_edges"), edge("pruned").alias("pruned_edges"), node.alias("nodes"))
+    so_far = Window.partitionBy("host_id").orderBy("day")
+    sums = daily.select("host_id", "day", "new_edges", "pruned_edges", F.sum(F.col("new_edges") - F.col("pruned_edges")).over(so_far).alias("live_edges"),
+                        F.sum("nodes").over(so_far).alias("live_nodes"), F.lead("day").over(so_far).alias("next"))
+    until = F.coalesce(F.date_sub("next", 1), last_day)
+    days = sums.select("host_id", F.col("day").alias("changed"), F.explode(F.sequence("day", until)).alias("day"), "live_edges", "live_nodes", "new_edges", "pruned_edges")
+    on_day = lambda c: F.when(F.col("day") == F.col("changed"), F.col(c)).otherwise(0).cast("bigint").alias(c)
+    return days.select("host_id", "day", "live_edges", "live_nodes", on_day("new_edges"), on_day("pruned_edges")).where("live_edges + pruned_edges > 0")
+
+
 def graph_degree(edges: DataFrame, limit: int = 10) -> DataFrame:
     """Nodes of the given edges ranked by total degree, outgoing, then node; first ``limit``."""
     ends = edges.select(F.inline(F.array(

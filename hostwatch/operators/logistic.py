@@ -52,7 +52,7 @@ class LogisticModel:
 
 
 def score_with_models(sessions: DataFrame, models: DataFrame) -> DataFrame:
-    """``session_id, label, model_id, score, threshold`` of each session under each model row.
+    """``session_id, label, model_id, z, score, threshold`` of each session under each model row; ``z`` is the linear form.
 
     The models stay a table: each session is a map from feature name to value, in which a model finds its own
     features. Every session meets every model, as many rows as the comparison has.
@@ -64,7 +64,7 @@ def score_with_models(sessions: DataFrame, models: DataFrame) -> DataFrame:
     linear = F.aggregate(terms, F.element_at("weights", 1), lambda total, term: total + term)
     return sessions.select("session_id", "label", values.alias("_x")).crossJoin(
         models.select("model_id", "feature_names", "weights", "mean", "scale", "threshold")).select(
-        "session_id", "label", "model_id", X.sigmoid_clipped(linear).alias("score"), "threshold")
+        "session_id", "label", "model_id", linear.alias("z"), "threshold").withColumn("score", X.sigmoid_clipped(F.col("z")))
 
 
 def standardisation(train: DataFrame, features: list[str], floor: float = 1e-9) -> tuple[list[float], list[float]]:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostwatch import schema
@@ -33,44 +35,61 @@ def rule_risk(features: dict[str, Column] | None = None) -> Column:
     return X.clamp(total, 0.0, 100.0)
 
 
+def aggregates() -> dict[str, Column]:
+    """What is gathered of a session's events (with ``is_rare``), by name."""
+    return {
+        "timestamp": F.min("timestamp"),
+        "host_id": first_non_null("host_id"),
+        "user_hash": first_non_null("user_hash"),
+        "scenario": first_non_null("scenario"),
+        "_label": F.max((F.col("label") != 0).cast("int")),
+        "event_count": F.count(F.lit(1)),
+        "_unsigned": F.avg(F.lit(1) - F.col("signed")),
+        "_not_notarized": F.avg(F.lit(1) - F.col("notarized")),
+        **{f"{f}_count": F.sum(X.flag0(f)) for f in schema.BEHAVIOUR_FLAGS},
+        "max_file_write_count": F.max(X.non_negative("file_write_count")),
+        "bytes_out": F.sum(X.non_negative("bytes_out")),
+        "rare_process_ratio": F.avg("is_rare"),
+    }
+
+
 def session_aggregates(events: DataFrame) -> DataFrame:
     """Aggregate one-row-per-event input (with ``is_rare``) to the session grain.
 
     Every aggregate is partial/final combinable, so with input already hash-partitioned by
     ``session_id`` the plan is a single HashAggregate pair with no extra exchange.
     """
-    aggs = [
-        F.min("timestamp").alias("timestamp"),
-        first_non_null("host_id").alias("host_id"),
-        first_non_null("user_hash").alias("user_hash"),
-        first_non_null("scenario").alias("scenario"),
-        F.max((F.col("label") != 0).cast("int")).alias("_label"),
-        F.count(F.lit(1)).alias("event_count"),
-        F.avg(F.lit(1) - F.col("signed")).alias("_unsigned"),
-        F.avg(F.lit(1) - F.col("notarized")).alias("_not_notarized"),
-        *[F.sum(X.flag0(f)).cast("bigint").alias(f"{f}_count") for f in schema.BEHAVIOUR_FLAGS],
-        F.max(X.non_negative("file_write_count")).alias("max_file_write_count"),
-        F.sum(X.non_negative("bytes_out")).alias("bytes_out"),
-        F.avg("is_rare").alias("rare_process_ratio"),
-    ]
-    return events.groupBy("session_id").agg(*aggs)
-
-
-def finish_sessions(agg: DataFrame) -> DataFrame:
-    """Derived columns of the session table, in its published column order."""
+    return events.groupBy("session_id").agg(*[c.alias(name) for name, c in aggregates().items()])
+
+
+def running_sessions(per_event: DataFrame, common: DataFrame | None = None) -> DataFrame:
+    """Session features as if each session had ended with each of its events, with that ``event_id`` and its ``position``.
+
+    Which processes are rare is still decided over all events, by default those given.
+    """
+    marked = E.mark_rare(per_event, E.common_processes(per_event) if common is None else common)
+    so_far = Window.partitionBy("session_id").orderBy(*EVENT_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = marked.select("session_id", "event_id", *[c.over(so_far).alias(name) for name, c in aggregates().items()])
+    return finish_sessions(rows, ["event_id", F.col("event_count").alias("position")])
+
+
+def finish_sessions(agg: DataFrame, others: Sequence[str | Column] = ()) -> DataFrame:
+    """Derived columns of the session table, in its published column order, after any ``others`` to keep."""
+    kept = agg.select(*others).columns
     staged = agg.select(
+        *others,
         "session_id", "timestamp", "host_id", "user_hash", "scenario",
         F.coalesce(F.col("_label"), F.lit(0)).cast("int").alias("label"),
         "event_count",
         F.coalesce(F.col("_unsigned"), F.lit(0.0)).cast("double").alias("unsigned_ratio"),
         F.coalesce(F.col("_not_notarized"), F.lit(0.0)).cast("double").alias("not_notarized_ratio"),
-        *[f"{f}_count" for f in schema.BEHAVIOUR_FLAGS],
+        *[F.col(f"{f}_count").cast("bigint") for f in schema.BEHAVIOUR_FLAGS],
         "max_file_write_count", "bytes_out",
         F.col("rare_process_ratio").cast("double").alias("rare_process_ratio"),
     )
     return staged.withColumn("log1p_bytes_out", F.log1p(F.col("bytes_out").cast("double"))).withColumn(
         "rule_risk", rule_risk()
-    ).select(*schema.SESSION_FEATURE_COLUMNS)
+    ).select(*kept, *schema.SESSION_FEATURE_COLUMNS)
 
 
 def session_features(events: DataFrame, common: DataFrame | None = None) -> DataFrame:
