@@ -19,12 +19,15 @@ ALLOW, BLOCK = "allow", "block"
 RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
 #: A host is blocked if trust is a smaller share than this of its trust and distrust together.
 LEAST_TRUST = 0.25
+#: Labels below a country's domain under which anyone can register a name, as in ``co.uk``.
+OPEN_LABELS = ["ac", "co", "com", "edu", "gov", "ne", "net", "or", "org"]
 DAMPING = 0.8
 ROUNDS = 12
 #: Rounds whose joins form one job; its result is written before the next.
 ROUNDS_A_JOB = 3
 
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+_ADDRESS = r"^([0-9.]+|\[.*\])(:[0-9]*)?$"
 _LINK = r"""(?i)\shref\s*=\s*["']?(?:[a-z]+:)?//([^/?#"'\s>]+)"""
 
 
@@ -47,20 +50,25 @@ def matching_rule(rules: dict[str, str]) -> F.Column:
     return F.coalesce(*fits) if fits else F.lit(None).cast("string")
 
 
-def host_edges(pages: DataFrame) -> DataFrame:
+def host_edges(pages: DataFrame, suffixes: DataFrame | None = None) -> DataFrame:
     """``source``, ``target`` and ``weight``: links between hosts, and those of a host with its parent domain.
 
     ``pages`` has ``host`` and ``html``. A site links its subdomains and is run with them, so a host and the
-    domain above it, down to two labels, are joined both ways as if by one link.
+    domain above it, down to two labels, are joined both ways as if by one link. Sites below a public suffix such as
+    ``co.uk`` have nothing in common: those of ``OPEN_LABELS`` are known, others can be named in the column ``suffix`` of
+    ``suffixes``. Numeric addresses have no domain above them.
     """
     links = (pages.where("host != ''").select("host", F.explode(F.regexp_extract_all("html", F.lit(_LINK), F.lit(1))).alias("target"))
              .select(F.col("host").alias("source"), lower_ascii(F.col("target")).alias("target")).where("source != target")
              .groupBy("source", "target").agg(F.count("*").alias("weight")))
     hosts = pages.select("host").distinct().union(links.select("target")).distinct()
     labels = F.split("host", r"\.")
-    above = hosts.where(F.size(labels) > 2).select(F.explode(F.transform(F.sequence(F.lit(0), F.size(labels) - 3), lambda k: F.struct(
+    above = hosts.where((F.size(labels) > 2) & ~F.col("host").rlike(_ADDRESS)).select(F.explode(F.transform(F.sequence(F.lit(0), F.size(labels) - 3), lambda k: F.struct(
         F.array_join(F.slice(labels, k + 1, F.size(labels)), ".").alias("source"),
         F.array_join(F.slice(labels, k + 2, F.size(labels)), ".").alias("target")))).alias("edge")).select("edge.*").distinct()
+    above = above.where(~F.col("target").rlike(rf"^({'|'.join(OPEN_LABELS)})\.[a-z]{{2}}$"))
+    if suffixes is not None:
+        above = above.join(suffixes.select(F.col("suffix").alias("target")), "target", "left_anti").select("source", "target")
     both = above.union(above.select("target", "source")).withColumn("weight", F.lit(1))
     return links.union(both).groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
@@ -82,12 +90,13 @@ def propagated(edges: DataFrame, seeds: DataFrame, folder: str, damping: float =
     return ranks
 
 
-def judge_pages(pages: DataFrame, rules: dict[str, str] | None = None, folder: str | None = None) -> DataFrame:
+def judge_pages(pages: DataFrame, rules: dict[str, str] | None = None, folder: str | None = None,
+                suffixes: DataFrame | None = None) -> DataFrame:
     """``page_id``, ``host``, ``path``, the ``rule`` that fits, the host's ``trust`` and the ``verdict`` of every row.
 
     Where no rule fits, the page is blocked if its host's share of trust is below ``LEAST_TRUST``. Hosts that
     neither trust nor distrust reaches, among them the empty host of NULL urls, have no share and are allowed.
-    NULL html has no links.
+    NULL html has no links. ``suffixes`` names further public suffixes, see ``host_edges``.
     """
     rules = RULES if rules is None else rules
     folder = folder or T.new_run_dir(pages.sparkSession, "url_trust")
@@ -97,7 +106,7 @@ def judge_pages(pages: DataFrame, rules: dict[str, str] | None = None, folder: s
     ruled = judged.select("host", verdict.alias("kind")).where("kind is not null").groupBy("kind", "host").agg(F.count("*").alias("pages"))
     totals = ruled.groupBy("kind").agg(F.sum("pages").alias("total"))
     seeds = ruled.join(totals, "kind").select("kind", "host", (F.col("pages") / F.col("total")).alias("share"))
-    forward = saved(host_edges(table), folder, "edges")
+    forward = saved(host_edges(table, suffixes), folder, "edges")
     edges = forward.select(F.lit(ALLOW).alias("kind"), "source", "target", "weight").union(
         forward.select(F.lit(BLOCK), "target", "source", "weight"))
     ranks = propagated(edges, seeds, folder)

@@ -89,6 +89,17 @@ def test_links_without_a_scheme(spark):
     assert {(e.source, e.target) for e in edges} == {("site.com", "other.net"), ("site.com", "third.net")}
 
 
+def test_sites_below_a_public_suffix_are_strangers(spark):
+    urls = ["http://bad.co.uk/de/1", "http://www.shop.co.uk/", "http://www.bad.co.uk/", "http://10.0.0.7/", "http://9.0.0.7:80/", "http://a.host.example/", "http://b.host.example/de/1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string").withColumn("html", F.lit(None).cast("string"))
+    rules = {"bad.co.uk/de/": "block", "b.host.example/": "block"}
+    blocked = lambda suffixes: {r.page_id for r in url_trust.judge_pages(pages, rules, suffixes=suffixes).where("verdict = 'block'").collect()}
+    assert blocked(None) == {0, 2, 5, 6}
+    assert blocked(spark.createDataFrame([("host.example",)], "suffix string")) == {0, 2, 6}
+    edges = url_trust.host_edges(pages.limit(0).withColumn("host", F.lit("")))
+    assert edges.count() == 0
+
+
 def test_preferences(spark):
     schema = "pair_id int, turn int, role string, text string"
     chosen = [(1, 0, "user", "q"), (1, 1, "assistant", "yes"), (1, 2, "user", "why"), (1, 3, "assistant", "so"), (1, 3, "assistant", "so"), (2, 0, "user", "q"), (3, 0, None, None), (None, 0, "user", "q")]
