@@ -9,6 +9,7 @@ from hostwatch.functions import expressions as X
 from hostwatch.operators import events as E
 from hostwatch.operators import graph as G
 from hostwatch.operators import metrics as M
+from hostwatch.operators import sequence as Q
 
 
 def test_relation_map_and_default(spark):
@@ -55,6 +56,14 @@ def test_graph_self_loop_and_density(spark):
     assert deg == {"process:a": (2, 1), "file:/x": (0, 1)}
 
 
+def test_embeddings_are_not_broadcast(spark):
+    sessions = spark.createDataFrame([("a", "h"), ("b", "h")], "session_id string, host_id string")
+    embedded = spark.createDataFrame([("a", [0.5] * 300)], "session_id string, embedding array<double>")
+    joined = Q.with_embedding(sessions, embedded)
+    assert [(r["session_id"], len(r["embedding"])) for r in joined.collect()] == [("a", 300)]
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_average_precision_by_hand(spark):
     rows = [("a", 0.9, 1), ("b", 0.8, 0), ("c", 0.7, 1), ("d", 0.1, 0)]
     df = spark.createDataFrame(rows, "session_id string, score double, label int")
