@@ -148,50 +148,54 @@ def _long_bytes(v: Column) -> Column:
 
 
 def graph_features(edges: DataFrame, key: list[str] | None = None, rounds: int = 3) -> DataFrame:
-    """Size, density and message-passing summaries per graph key (default: session_id)."""
+    """Size, density and message-passing summaries per graph key (default: session_id).
+
+    A row of ``links`` says how much node ``a`` listens to node ``b``. Each node also has a link to itself, of weight 0 unless
+    an edge loops, which brings its own state to it. So a round is one join and one aggregation, and the first
+    round needs no join: the states before it follow from the node types that the links carry.
+    """
     key = list(key or ["session_id"])
     # Joins on (key, node) keep only the sessions' own keys co-partitioned, not every column.
     edges.sparkSession.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+
+    def link(a: str, b: str, weight: float, edge: int) -> Column:
+        return F.struct(F.col(a).alias("a"), F.col(b).alias("b"), F.col(f"t{a}").alias("ta"), F.col(f"t{b}").alias("tb"),
+                        F.lit(weight).alias("w"), F.lit(edge).alias("e"))
+
     # One shuffle by the graph key; every later aggregation and join groups by that key plus a
     # node, so the partitioning is reused instead of re-shuffling on (key, node) at each step.
+    types = F.array(*map(F.lit, NODE_TYPES))
     base = edges.select(*key, node_id("source").alias("u"), node_id("target").alias("v"),
-                        node_type("source").alias("tu"), node_type("target").alias("tv")).repartition(*key)
-    types = base.select(*key, F.inline(F.array(
-        F.struct(F.col("u").alias("node"), F.col("tu").alias("t")),
-        F.struct(F.col("v").alias("node"), F.col("tv").alias("t")))))
-    e = base.select(*key, "u", "v")
-    edge_counts = e.groupBy(*key).agg(F.count(F.lit(1)).alias("graph_edge_count"))
-    contrib = e.select(*key, F.inline(F.array(
-        F.struct(F.col("u").alias("a"), F.col("v").alias("b"), F.lit(1.0).alias("w")),
-        F.struct(F.col("v").alias("a"), F.col("u").alias("b"), F.lit(BACK_EDGE_WEIGHT).alias("w")))))
-    adj = contrib.groupBy(*key, "a", "b").agg(F.sum("w").alias("w"))
-    row_sum = adj.groupBy(*key, "a").agg(F.sum("w").alias("_rs"))
-    # Every endpoint appears as "a" (forward or back edge), so row_sum lists all nodes once.
-    nodes = row_sum.select(*key, F.col("a").alias("node"), "_rs")
-    prob = adj.join(nodes.withColumnRenamed("node", "a"), on=[*key, "a"]).select(
-        *key, "a", "b", (F.col("w") / F.col("_rs")).alias("p"))
-    # One round is s'(a) = KEEP * s(a) + MIX * sum_b p(a, b) s(b) = sum_b M(a, b) s(b) with
-    # M = KEEP * I + MIX * P: a single join and aggregation per round, so the plan grows linearly
-    # with the rounds instead of referencing the previous state twice.
-    step = prob.select(*key, "a", "b", (F.lit(MIX) * F.col("p")).alias("m")).unionByName(
-        nodes.select(*key, F.col("node").alias("a"), F.col("node").alias("b"), F.lit(KEEP).alias("m")))
+                        F.array_position(types, node_type("source")).cast("int").alias("tu"),
+                        F.array_position(types, node_type("target")).cast("int").alias("tv")).repartition(*key)
+    links = base.select(*key, F.inline(F.array(
+        link("u", "v", 1.0, 1), link("v", "u", BACK_EDGE_WEIGHT, 0), link("u", "u", 0.0, 0), link("v", "v", 0.0, 0)))).groupBy(
+        *key, "a", "b").agg(F.sum("w").alias("w"), F.sum("e").alias("e"), F.max("ta").alias("ta"), F.max("tb").alias("tb"))
     comps = [f"s_{t}" for t in NODE_TYPES]
-    typed = types.groupBy(*key, "node").agg(F.first("t").alias("t"))
-    state = typed.select(*key, "node", *[(F.col("t") == t).cast("double").alias(f"s_{t}") for t in NODE_TYPES])
-    for _ in range(rounds):
-        state = step.join(state.withColumnRenamed("node", "b"), on=[*key, "b"]).groupBy(*key, "a").agg(
-            *[F.sum(F.col("m") * F.col(c)).alias(c) for c in comps]).withColumnRenamed("a", "node")
+
+    def heard(state: Column) -> Column:
+        """``KEEP`` of a node's own state and ``MIX`` of the weighted mean of those it listens to."""
+        own = F.sum(F.when(F.col("a") == F.col("b"), state).otherwise(0.0))
+        return F.lit(KEEP) * own + F.lit(MIX) * F.sum(F.col("w") * state) / F.sum("w")
+
+    state = links.groupBy(*key, "a").agg(
+        F.sum("e").alias("_edges"), F.count_if(F.col("w") > 0).alias("_pairs"),
+        *[heard((F.col("tb") == i).cast("double")).alias(c) for i, c in enumerate(comps, 1)])
+    for _ in range(rounds - 1):
+        own = [F.max(F.when(F.col("a") == F.col("b"), F.col(c))).alias(c) for c in ("_edges", "_pairs")]
+        state = links.select(*key, "a", "b", "w").join(state.withColumnRenamed("a", "b"), on=[*key, "b"]).groupBy(*key, "a").agg(
+            *own, *[heard(F.col(c)).alias(c) for c in comps])
     norm = F.sqrt(sum((F.col(c) * F.col(c) for c in comps), F.lit(0.0)))
     summary = state.groupBy(*key).agg(
         F.count(F.lit(1)).alias("graph_node_count"),
+        F.sum("_edges").alias("graph_edge_count"),
+        F.sum("_pairs").alias("_pairs"),
         F.max("s_process").alias("process_influence"),
         F.max("s_file").alias("file_influence"),
         F.max("s_domain").alias("domain_influence"),
         F.avg(norm).alias("embedding_energy"),
     )
-    pairs = adj.groupBy(*key).agg(F.count(F.lit(1)).alias("_pairs"))
-    out = summary.join(edge_counts, on=key).join(pairs, on=key)
-    return out.select(
+    return summary.select(
         *key,
         F.col("graph_node_count").cast("bigint"),
         F.col("graph_edge_count").cast("bigint"),

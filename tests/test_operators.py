@@ -56,6 +56,17 @@ def test_graph_self_loop_and_density(spark):
     assert deg == {"process:a": (2, 1), "file:/x": (0, 1)}
 
 
+def test_graph_rounds_cost_a_join_each_after_the_first(spark):
+    edges = spark.createDataFrame([("s", "process:launchd", "process:Safari"), ("s", "process:Safari", "domain:d.example")],
+                                  "session_id string, source string, target string")
+    found = G.graph_features(edges)
+    row = found.first()
+    assert (row["graph_node_count"], row["graph_edge_count"]) == (3, 2)
+    assert [round(row[c], 6) for c in ("process_influence", "file_influence", "domain_influence", "embedding_energy")] == [
+        0.7525, 0.0, 0.413875, 0.746764]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 2
+
+
 def test_embeddings_are_not_broadcast(spark):
     sessions = spark.createDataFrame([("a", "h"), ("b", "h")], "session_id string, host_id string")
     embedded = spark.createDataFrame([("a", [0.5] * 300)], "session_id string, embedding array<double>")
