@@ -122,6 +122,19 @@ def test_feed_bounds_batches_by_rows_and_resumes(spark):
     assert feed.feed_events(spark, f"{run}/none", f"{run}/l", f"{run}/a", f"{run}/c", 4) == 0
 
 
+def test_feed_bounds_files_and_live_jobs_read_whole_batches(spark, monkeypatch):
+    monkeypatch.setattr(feed, "ROWS_PER_FILE", 2)
+    run = scratch()
+    events = spark.createDataFrame([event(f"e{k}", k, "s1") for k in range(14)], EVENT_COLUMNS)
+    feed.store_arrivals(events, f"{run}/stored")
+    assert feed.feed_events(spark, f"{run}/stored", f"{run}/landing", f"{run}/account", f"{run}/ck", 6) == 3
+    landed = spark.read.option("recursiveFileLookup", "true").parquet(f"{run}/landing")
+    assert sorted(r["count"] for r in landed.groupBy(F.input_file_name()).count().collect()) == [1, 1, 2, 2, 2, 2, 2, 2]
+    query = J.hourly_volume_job(spark, f"{run}/landing", events.schema, f"{run}/hours", f"{run}/live", feed.files_per_batch(6))
+    query.awaitTermination()
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [6, 6, 2]
+
+
 def test_window_risk_is_passed_on_while_the_session_runs(spark):
     run = scratch()
     common = spark.createDataFrame([("Finder", True)], "process string, _common boolean")
