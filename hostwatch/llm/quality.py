@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hostwatch.llm import texts as X
 from hostwatch.llm.isolation import Forest, grow
+from hostwatch.operators.ranking import ordinal_rank
 from hostwatch.sources import tables as T
 
 SYMBOLS = b"#*$%&|<>"
@@ -23,8 +24,6 @@ _CONTINUED = bytes(range(0x80, 0xC0))
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: Labelled documents that the forest and its threshold are fitted on, about.
-SAMPLE_ROWS = 20_000
 TREES = 200
 TREE_ROWS = 64
 #: Share of the documents labelled good that the threshold may reject.
@@ -75,49 +74,59 @@ def base_failed() -> F.Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
 
 
-def threshold(good: np.ndarray, bad: np.ndarray) -> float:
-    """The score above which most bad rows lie, among those that at most ``GOOD_REJECTED`` of the good exceed."""
-    least = float(np.quantile(good, 1 - GOOD_REJECTED, method="higher"))
-    higher = np.sort(good[good >= least])
-    if not len(bad):
-        return float(higher[-1])
-    gain = [(bad > cut).mean() - (good > cut).mean() for cut in higher]
-    return float(higher[int(np.argmax(gain))])
+def with_anomaly(rows: DataFrame, forest: Forest) -> DataFrame:
+    """``anomaly`` of each row's ``ratios``."""
+    shared = rows.sparkSession.sparkContext.broadcast(forest)
+
+    @F.pandas_udf("double")
+    def anomaly(ratios):
+        return ratios.__class__(shared.value.anomaly(np.stack(ratios.to_numpy())))
+
+    return rows.withColumn("anomaly", anomaly("ratios"))
+
+
+def threshold(scored: DataFrame) -> float:
+    """The anomaly above which most bad rows lie, among those that at most ``GOOD_REJECTED`` of the good exceed.
+
+    ``scored`` has the ``anomaly`` and ``quality`` of all labelled rows, at least one of them good.
+    """
+    counts = scored.groupBy("anomaly").agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad"))
+    good, bad = counts.agg(F.sum("good"), F.sum("bad")).first()
+    most = good - 1 - int(np.ceil((1 - GOOD_REJECTED) * (good - 1)))
+    above = ordinal_rank(counts, [F.col("anomaly").desc()], running=["good", "bad"]).select(
+        "anomaly", "good", (F.col("good_cum") - F.col("good")).alias("good_above"), (F.col("bad_cum") - F.col("bad")).alias("bad_above"))
+    gain = F.col("bad_above") / bad - F.col("good_above") / good if bad else F.col("anomaly")
+    return above.where((F.col("good") > 0) & (F.col("good_above") <= most)).orderBy(gain.desc(), "anomaly").first()["anomaly"]
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[Forest, float] | None:
-    """The forest and its threshold, from a sample of about ``sample_rows`` labelled rows that pass the limits.
+def fit(table: DataFrame, labels: DataFrame, folder: str) -> tuple[Forest, float] | None:
+    """The forest and its threshold, from all labelled rows of ``document_statistics`` that pass the limits.
 
-    None if no document is labelled good: then the limits alone decide.
+    Each tree grows on a few random rows of its own, as isolation forests do; any labelled row may be among them. All
+    labelled rows then set the threshold. None if no document is labelled good: then the limits alone decide.
     """
     known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    sample = known.where(X.in_sample(min(1.0, sample_rows / max(1, known.count()))))
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # a sample of stated size
-    rows = (document_statistics(texts).where(~base_failed()).join(F.broadcast(sample), "doc_id")
-            .select("quality", "ratios").orderBy("doc_id", "ratios").collect())
-    good, bad = (np.array([row["ratios"] for row in rows if row["quality"] == kind]).reshape(-1, len(RATIOS)) for kind in (1, 0))
-    if not len(good):
+    rows = X.saved(table.where(~base_failed()).join(known, "doc_id").select("doc_id", "quality", "ratios"), folder, "labelled")
+    if rows.where("quality = 1").isEmpty():
         return None
-    forest = grow(np.concatenate([good, bad]), TREES, TREE_ROWS)
-    return forest, threshold(forest.anomaly(good), forest.anomaly(bad))
+    drawn = rows.orderBy(F.xxhash64("doc_id", "ratios"), "doc_id", "ratios").limit(TREES * TREE_ROWS).select("ratios").collect()
+    forest = grow(np.array([row["ratios"] for row in drawn]), TREES, TREE_ROWS)
+    return forest, threshold(with_anomaly(rows, forest))
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The counts of every row with ``base_failed``, the forest's ``anomaly`` and ``kept``.
 
     A document is kept if it passes the fixed limits and its anomaly does not exceed the threshold. NULL and
     empty texts fail the limits. Repeated rows are judged alike; of a document's labels the lower counts.
     """
-    model = docs.sparkSession.sparkContext.broadcast(fit(docs, labels, sample_rows))
-    table = document_statistics(docs).withColumn("base_failed", base_failed())
-
-    @F.pandas_udf("double")
-    def anomaly(ratios):
-        return ratios.__class__(model.value[0].anomaly(np.stack(ratios.to_numpy())) if model.value else np.zeros(len(ratios)))
-
-    limit = model.value[1] if model.value else 1.0
-    scored = table.withColumn("anomaly", anomaly("ratios")).drop("ratios")
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= limit))
+    folder = T.new_run_dir(docs.sparkSession, "quality_rules")
+    table = X.saved(document_statistics(docs), folder, "statistics")  # the texts are read once
+    model = fit(table, labels, folder)
+    table = table.withColumn("base_failed", base_failed())
+    scored = with_anomaly(table, model[0]) if model else table.withColumn("anomaly", F.lit(0.0))
+    limit = model[1] if model else 1.0
+    return scored.drop("ratios").withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= limit))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

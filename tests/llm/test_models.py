@@ -43,6 +43,15 @@ def test_quality_keeps_good_documents(spark, data_root, tables):
     assert np.mean(good) > 0.98 and np.mean(bad) < 0.2
 
 
+def test_quality_threshold_is_exact_over_all_labelled_rows(spark):
+    rng = np.random.default_rng(3)
+    good, bad = rng.normal(0.45, 0.05, 30_000).round(4), rng.normal(0.6, 0.05, 3_000).round(4)
+    rows = spark.createDataFrame([(float(x), 1) for x in good] + [(float(x), 0) for x in bad], "anomaly double, quality int")
+    cuts = np.unique(good[good >= np.quantile(good, 1 - quality.GOOD_REJECTED, method="higher")])
+    assert quality.threshold(rows) == cuts[np.argmax([(bad > c).mean() - (good > c).mean() for c in cuts])]
+    assert quality.threshold(rows.where("quality = 1")) == good.max()
+
+
 def test_quality_counts():
     text = "a b c a b c\nx #|\n\n a b c \nx #|\né$ d"
     words = text.split()
