@@ -109,7 +109,8 @@ def fit(table: DataFrame, labels: DataFrame, folder: str) -> tuple[Forest, float
     rows = X.saved(table.where(~base_failed()).join(known, "doc_id").select("doc_id", "quality", "ratios"), folder, "labelled")
     if rows.where("quality = 1").isEmpty():
         return None
-    drawn = rows.orderBy(F.xxhash64("doc_id", "ratios"), "doc_id", "ratios").limit(TREES * TREE_ROWS).select("ratios").collect()
+    drawn = rows.orderBy(F.xxhash64("doc_id", "ratios"), "doc_id", "ratios").limit(TREES * TREE_ROWS).orderBy(
+        F.desc("quality"), "doc_id", "ratios").collect()
     forest = grow(np.array([row["ratios"] for row in drawn]), TREES, TREE_ROWS)
     return forest, threshold(with_anomaly(rows, forest))
 
