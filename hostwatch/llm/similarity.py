@@ -44,6 +44,9 @@ BROADCAST_ROWS = 1_000_000
 COUNTED_AT_ONCE = 2_000_000
 #: Rounds that connect sets by way of one set per column, before all remaining pairs are formed.
 STAR_ROUNDS = 2
+#: Linked sets must have one shingle in common among their first ones, and another for each so many of their overlap. Fewer
+#: make the matrix larger, and with it the rows that a pair takes; more let long sets pair up by chance, where outlines tell little.
+OVERLAP_PER_COMMON = 64
 #: A set's outline: for each of 512 classes of shingles, whether the set holds an odd number of them.
 OUTLINE = [f"outline_{k}" for k in range(8)]
 #: A component's sets are dealt out in parts, and each pair of parts is a block. Parts of this many sets will do
@@ -83,7 +86,7 @@ def least_overlap(n, other_n):
 
 def needed(overlap):
     """Common shingles that linked sets must have among their first ``size - overlap + needed``."""
-    return 1 + overlap // 16
+    return 1 + overlap // OVERLAP_PER_COMMON
 
 
 def prefix_length(n: int) -> int:
@@ -202,7 +205,7 @@ def _overlaps(entries: DataFrame, once: F.Column) -> DataFrame:
     Linked sets share 3/7 of their sizes' sum, so at most 1/7 of it are shingles that only one of them has.
     """
     least, own, theirs = F.expr("(3 * (n + other_n) + 6) div 7"), F.col("n"), F.col("other_n")
-    bound = 1 + F.floor(least / 16)
+    bound = 1 + F.floor(least / OVERLAP_PER_COMMON)
     differing = F.expr(" + ".join(f"bit_count({c} ^ other_{c})" for c in OUTLINE))
     pairs = entries.where(
         (F.col("label") != F.col("other_label")) & once & (least <= F.least(own, theirs)) & (differing <= F.expr("(n + other_n) div 7"))
@@ -245,7 +248,7 @@ def shingle_sets(docs: DataFrame, keys: DataFrame, matrix: DataFrame) -> DataFra
     A set may come twice if rows share an id or have none.
     """
     able = matrix.groupBy("node").agg(F.count("*").alias("entries"), F.first("n").alias("n")).where(
-        "entries >= 1 + floor(ceil(0.75 * n) / 16)").select("node")
+        f"entries >= 1 + floor(ceil(0.75 * n) / {OVERLAP_PER_COMMON})").select("node")
     chosen = keys.join(able, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

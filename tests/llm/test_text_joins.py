@@ -111,6 +111,10 @@ def test_components_and_links_equal_brute_force(spark, rng, monkeypatch):
     assert found == brute_components(rows)
 
 
+def test_first_parts_of_sets_are_short():
+    assert 176 <= similarity.prefix_length(700) <= 190  # linked sets of 700 may differ in 175 shingles each
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (None, "g"), (None, None), (2, None)]
     found = similarity.similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
