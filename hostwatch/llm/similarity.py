@@ -43,7 +43,7 @@ BROADCAST_ROWS = 1_000_000
 #: Shingles that a task counts at once.
 COUNTED_AT_ONCE = 2_000_000
 #: Rounds that connect sets by way of one set per column, before all remaining pairs are formed.
-STAR_ROUNDS = 2
+STAR_ROUNDS = 1
 #: Linked sets must have one shingle in common among their first ones, and another for each so many of their overlap. Fewer
 #: make the matrix larger, and with it the rows that a pair takes; more let long sets pair up by chance, where outlines tell little.
 OVERLAP_PER_COMMON = 64
@@ -233,12 +233,16 @@ def star_pairs(matrix: DataFrame, turn: int) -> DataFrame:
 
 
 def remaining_pairs(matrix: DataFrame) -> DataFrame:
-    """All pairs of sets that aren't connected yet; a column's largest component is never paired with itself."""
+    """All pairs of sets that aren't connected yet; a column's largest component is never paired with itself.
+
+    Both sides of the join read the same shuffled matrix.
+    """
     sizes = matrix.groupBy("shingle", "label").agg(F.count("*").alias("sets"))
     main = sizes.groupBy("shingle").agg(F.max_by("label", F.struct("sets", "label")).alias("main"), F.count("*").alias("labels")).where("labels > 1")
     once = (F.col("other_label") == F.col("main")) | (F.col("node") < F.col("other_node"))
-    outside = matrix.join(main.select("shingle", "main"), "shingle").where("label != main")
-    others = matrix.select("shingle", *_beside([c for c in matrix.columns if c != "shingle"]))
+    dealt = matrix.repartition("shingle")
+    outside = dealt.join(main.select("shingle", "main"), "shingle").where("label != main")
+    others = dealt.select("shingle", *_beside([c for c in matrix.columns if c != "shingle"]))
     return _overlaps(outside.join(others, "shingle"), once).where("common >= bound").select("u", "v")
 
 

@@ -115,6 +115,22 @@ def test_first_parts_of_sets_are_short():
     assert 176 <= similarity.prefix_length(700) <= 190  # linked sets of 700 may differ in 175 shingles each
 
 
+def test_remaining_pairs_shuffle_the_matrix_once(spark):
+    # Two sets that differ in their 60 rarest shingles.
+    rows = [(k if k >= 60 else -k - 1000 * node, node, 700, k, node, *[0] * 8) for node in (1, 2) for k in range(similarity.prefix_length(700))]
+    matrix = spark.createDataFrame(rows, "shingle bigint, node bigint, n bigint, place bigint, label bigint, "
+                                   + ", ".join(f"{c} bigint" for c in similarity.OUTLINE))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = similarity.remaining_pairs(matrix)
+        assert [tuple(r) for r in pairs.collect()] == [(1, 2)]
+        plan = pairs._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("ReusedExchange") == 1
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (None, "g"), (None, None), (2, None)]
     found = similarity.similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
