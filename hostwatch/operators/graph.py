@@ -3,8 +3,7 @@
 Each event yields a spawn edge (parent -> process) and an action edge (process -> typed target).
 Graph features are computed per *graph key* (a session, or a session and a time window) with
 three rounds of sparse message passing: ``s <- 0.55 s + 0.45 P s`` where ``P`` is the
-row-normalised weighted adjacency. Each round is one equi-join of adjacency rows to node
-states plus one aggregation; nothing is collected per graph, so a large graph is just more rows.
+row-normalised weighted adjacency. Small graphs are summed up many at a time; no large graph is held in memory.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hostwatch import schema
 from hostwatch.functions import expressions as X
+from hostwatch.operators import graph_blocks as B
 
 NODE_TYPES = ["process", "file", "domain", "resource"]
 BACK_EDGE_WEIGHT = 0.35
@@ -150,60 +150,60 @@ def _long_bytes(v: Column) -> Column:
 def graph_features(edges: DataFrame, key: list[str] | None = None, rounds: int = 3) -> DataFrame:
     """Size, density and message-passing summaries per graph key (default: session_id).
 
-    A row of ``links`` says how much node ``a`` listens to node ``b``. Each node also has a link to itself, of weight 0 unless
-    an edge loops, which brings its own state to it. So a round is one join and one aggregation, and the first
-    round needs no join: the states before it follow from the node types that the links carry.
+    One shuffle brings each graph's edges together. Tasks sum up blocks of many graphs at once; a graph too large for
+    a block stays rows that Spark sorts and spills.
     """
-    key = list(key or ["session_id"])
-    # Joins on (key, node) keep only the sessions' own keys co-partitioned, not every column.
-    edges.sparkSession.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
-
-    def link(a: str, b: str, weight: float, edge: int) -> Column:
-        return F.struct(F.col(a).alias("a"), F.col(b).alias("b"), F.col(f"t{a}").alias("ta"), F.col(f"t{b}").alias("tb"),
-                        F.lit(weight).alias("w"), F.lit(edge).alias("e"))
-
-    # One shuffle by the graph key; every later aggregation and join groups by that key plus a
-    # node, so the partitioning is reused instead of re-shuffling on (key, node) at each step.
+    key, rounds = list(key or ["session_id"]), max(rounds, 1)
+    # Nodes need a hash that tells them apart within their graph only. The key is part of it so that sorting settles on it.
     types = F.array(*map(F.lit, NODE_TYPES))
-    base = edges.select(*key, node_id("source").alias("u"), node_id("target").alias("v"),
-                        F.array_position(types, node_type("source")).cast("int").alias("tu"),
-                        F.array_position(types, node_type("target")).cast("int").alias("tv")).repartition(*key)
-    links = base.select(*key, F.inline(F.array(
-        link("u", "v", 1.0, 1), link("v", "u", BACK_EDGE_WEIGHT, 0), link("u", "u", 0.0, 0), link("v", "v", 0.0, 0)))).groupBy(
-        *key, "a", "b").agg(F.sum("w").alias("w"), F.sum("e").alias("e"), F.max("ta").alias("ta"), F.max("tb").alias("tb"))
-    comps = [f"s_{t}" for t in NODE_TYPES]
-
-    def heard(state: Column) -> Column:
-        """``KEEP`` of a node's own state and ``MIX`` of the weighted mean of those it listens to."""
-        own = F.sum(F.when(F.col("a") == F.col("b"), state).otherwise(0.0))
-        return F.lit(KEEP) * own + F.lit(MIX) * F.sum(F.col("w") * state) / F.sum("w")
-
-    state = links.groupBy(*key, "a").agg(
-        F.sum("e").alias("_edges"), F.count_if(F.col("w") > 0).alias("_pairs"),
-        *[heard((F.col("tb") == i).cast("double")).alias(c) for i, c in enumerate(comps, 1)])
-    for _ in range(rounds - 1):
-        own = [F.max(F.when(F.col("a") == F.col("b"), F.col(c))).alias(c) for c in ("_edges", "_pairs")]
-        state = links.select(*key, "a", "b", "w").join(state.withColumnRenamed("a", "b"), on=[*key, "b"]).groupBy(*key, "a").agg(
-            *own, *[heard(F.col(c)).alias(c) for c in comps])
-    norm = F.sqrt(sum((F.col(c) * F.col(c) for c in comps), F.lit(0.0)))
-    summary = state.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("graph_node_count"),
-        F.sum("_edges").alias("graph_edge_count"),
-        F.sum("_pairs").alias("_pairs"),
-        F.max("s_process").alias("process_influence"),
-        F.max("s_file").alias("file_influence"),
-        F.max("s_domain").alias("domain_influence"),
-        F.avg(norm).alias("embedding_energy"),
-    )
+    kind = lambda end: F.coalesce(F.array_position(types, node_type(end)), F.lit(0)).cast("int")
+    base = edges.select(*key, F.xxhash64("source", *key).alias("u"), F.xxhash64("target", *key).alias("v"),
+                        kind("source").alias("tu"), kind("target").alias("tv")).repartition(*key)
+    sized = base.withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy(*key)))
+    small = sized.where(F.col("_size") <= B.BLOCK_EDGES).sortWithinPartitions(*key).withColumn("graph", F.xxhash64(*key))
+    summary = B.block_summaries(small, key, rounds, len(NODE_TYPES), BACK_EDGE_WEIGHT, KEEP, MIX).union(
+        large_summaries(sized.where(F.col("_size") > B.BLOCK_EDGES), key, rounds))
     return summary.select(
-        *key,
-        F.col("graph_node_count").cast("bigint"),
-        F.col("graph_edge_count").cast("bigint"),
+        *key, "graph_node_count", "graph_edge_count",
         (F.col("_pairs") / (F.col("graph_node_count") * F.col("graph_node_count"))).cast("double").alias("graph_density"),
         "process_influence", "file_influence", "domain_influence", "embedding_energy",
     )
 
 
+def large_summaries(edges: DataFrame, key: list[str], rounds: int) -> DataFrame:
+    """The same as ``block_summaries`` for graphs of any size, which are never held in memory.
+
+    A row of ``links`` holds the edges between nodes ``a`` and ``b`` in both directions, and each pair has a row for either
+    order. So a round that gathers the rows by one end leaves that end's new state where the next round, which gathers by
+    the other end, reads it: no state is ever joined to links. Each node also has a link to itself, which brings its own state.
+    """
+    def link(a: str, b: str, out: int, back: int) -> Column:
+        return F.struct(F.col(a).alias("a"), F.col(b).alias("b"), F.col(f"t{b}").alias("t"), F.lit(out).alias("out"), F.lit(back).alias("back"))
+
+    rows = edges.select(*key, F.inline(F.array(link("u", "v", 1, 0), link("v", "u", 0, 1), link("u", "u", 0, 0), link("v", "v", 0, 0))))
+    links = rows.groupBy("a", "b", *key).agg(F.sum("out").alias("out"), F.sum("back").alias("back"), F.max("t").alias("t"))
+    comps = [f"s_{t}" for t in NODE_TYPES]
+    links = links.select("*", *[(F.col("t") == i).cast("double").alias(c) for i, c in enumerate(comps, 1)])
+    near, far, out, back = "a", "b", "out", "back"
+    own = [F.sum(F.when(F.col("a") == F.col("b"), F.col(c)).otherwise(0.0)) for c in comps]
+    for left in reversed(range(rounds)):
+        weight = F.col(out) + BACK_EDGE_WEIGHT * F.col(back)
+        heard, total = [F.sum(weight * F.col(c)) for c in comps], F.sum(weight)
+        if left:
+            node = Window.partitionBy(near, *key)
+            links = links.select(*key, "a", "b", "out", "back", *[
+                (KEEP * o.over(node) + MIX * h.over(node) / total.over(node)).alias(c) for o, h, c in zip(own, heard, comps)])
+            near, far, out, back = far, near, back, out
+    state = links.groupBy(near, *key).agg(
+        F.sum(out).alias("_edges"), F.count_if(weight > 0).alias("_pairs"),
+        *[(KEEP * o + MIX * h / total).alias(c) for o, h, c in zip(own, heard, comps)])
+    norm = F.sqrt(sum((F.col(c) * F.col(c) for c in comps), F.lit(0.0)))
+    return state.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("graph_node_count"), F.sum("_edges").alias("graph_edge_count"), F.sum("_pairs").alias("_pairs"),
+        F.max("s_process").alias("process_influence"), F.max("s_file").alias("file_influence"), F.max("s_domain").alias("domain_influence"),
+        F.avg(norm).alias("embedding_energy"))
+
+
 def window_edges(edges: DataFrame, length_minutes: int = 10, slide_minutes: int = 5) -> DataFrame:
     """Assign each edge to every sliding window [start, start + length) that holds its timestamp."""
     w = F.window("timestamp", f"{length_minutes} minutes", f"{slide_minutes} minutes")

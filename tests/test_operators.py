@@ -2,12 +2,14 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from hostwatch import schema
 from hostwatch.functions import expressions as X
 from hostwatch.operators import events as E
 from hostwatch.operators import graph as G
+from hostwatch.operators import graph_blocks as B
 from hostwatch.operators import metrics as M
 from hostwatch.operators import sequence as Q
 
@@ -64,7 +66,30 @@ def test_graph_rounds_cost_a_join_each_after_the_first(spark):
     assert (row["graph_node_count"], row["graph_edge_count"]) == (3, 2)
     assert [round(row[c], 6) for c in ("process_influence", "file_influence", "domain_influence", "embedding_energy")] == [
         0.7525, 0.0, 0.413875, 0.746764]
-    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 2
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 0
+
+
+@pytest.mark.parametrize("rounds", [1, 2, 3])
+def test_large_graphs_give_what_blocks_of_graphs_give(spark, monkeypatch, rounds):
+    kinds = ["process:p", "file:f", "domain:d"]
+    rows = {(f"s{k % 3}", f"process:p{k * 7 % 5}", f"{kinds[k % 4 % 3]}{k % 6}", "reads" if k % 2 else "spawns") for k in range(60)}
+    edges = spark.createDataFrame(sorted(rows), "session_id string, source string, target string, relation string")
+    found = []
+    for most in (200_000, 15, 0):
+        monkeypatch.setattr(B, "BLOCK_EDGES", most)
+        found.append([[round(x, 9) if isinstance(x, float) else x for x in r] for r in G.graph_features(edges, rounds=rounds).orderBy("session_id").collect()])
+    assert len(found[0]) == 3 and found[0] == found[1] == found[2]
+
+
+def test_blocks_end_between_graphs(spark, monkeypatch):
+    edges = spark.createDataFrame([(f"s{k // 3:03}", "process:a", f"file:{k % 3}") for k in range(600)], "session_id string, source string, target string")
+    monkeypatch.setattr(B, "BLOCK_EDGES", 4)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        found = G.graph_features(edges).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(found) == 200 and {(r["graph_node_count"], r["graph_edge_count"]) for r in found} == {(4, 3)}
 
 
 def test_embeddings_are_not_broadcast(spark):
