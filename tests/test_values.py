@@ -89,6 +89,11 @@ def test_scans_read_only_what_a_job_needs(spark, sf001):
     assert "EqualTo(session_id,s)" in one
 
 
+def test_evidence_of_a_session_leaves_other_events_where_they_are(spark, sf001):
+    one = common.events_of_session(spark, sf001, "s", ["timestamp"])._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in one and "SortMergeJoin" not in one
+
+
 def test_session_evidence_equals_a_filter_of_all_events(spark, sf001):
     found = events.session_evidence(spark, sf001).toPandas()
     session = events._riskiest_session(common.sessions(spark, sf001))
