@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hostwatch import schema
 from hostwatch.operators import anomaly as A
 from hostwatch.operators import drift as D
+from hostwatch.operators import events as E
 from hostwatch.operators import graph as G
 from hostwatch.operators import logistic as L
 from hostwatch.operators import metrics as M
@@ -214,8 +215,14 @@ def drifted_sessions(spark: SparkSession, root: str) -> DataFrame:
     return _stressed_sessions(spark, root, ST.concept_drift_events)
 
 
-def mimicry_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return _stressed_sessions(spark, root, ST.mimicry_events)
+def session_variants(spark: SparkSession, root: str, run: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Written tables of the sessions as they are, after the software rollout and with mimicry.
+
+    Deliveries are collapsed once for all three: what is done to an event does not depend on its other deliveries.
+    """
+    events = C.materialize(E.session_events(C.raw_events(spark, root), S.SESSION_INPUT_COLUMNS), "events", run)
+    variants = {"baseline": events, "drift": ST.concept_drift_events(events), "mimicry": ST.mimicry_events(events)}
+    return tuple(C.materialize(S.session_features_from_events(v), name, run) for name, v in variants.items())
 
 
 def psi(spark: SparkSession, root: str, bins: int = 10) -> DataFrame:
@@ -255,12 +262,12 @@ def variant_metrics(scored: DataFrame, variant: str) -> DataFrame:
 def stress_comparison(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Baseline, drift and mimicry sessions scored by the default frozen detector, same session ids."""
     run = C.run_dir(spark, "stress_comparison", out_dir)
-    base = C.materialize(C.sessions(spark, root), "baseline", run)
+    base, drift, mimicry = session_variants(spark, root, run)
     ids = base.select("session_id")
     variants = {
         "baseline": base,
-        "drift": align(C.materialize(drifted_sessions(spark, root), "drift", run), ids),
-        "mimicry": align(C.materialize(mimicry_sessions(spark, root), "mimicry", run), ids),
+        "drift": align(drift, ids),
+        "mimicry": align(mimicry, ids),
     }
     parts = [variant_metrics(C.scored_sessions(spark, root, base=v), k) for k, v in variants.items()]
     out = parts[0]
@@ -273,11 +280,9 @@ def robustness_release_job(spark: SparkSession, root: str, seed: int = SP.DEFAUL
                            out_dir: str | None = None) -> DataFrame:
     """Frozen model from clean training hosts, stressed test sessions, feature drift, release gates."""
     run = C.run_dir(spark, "robustness_release", out_dir)
-    base = C.materialize(C.sessions(spark, root), "baseline", run)
+    base, drift_all, mimic_all = session_variants(spark, root, run)
     split, model = split_and_fit(base, schema.MODEL_FEATURES, seed)
     test_ids = C.materialize(split.where(F.col("is_test")).select("session_id"), "test_ids", run)
-    drift_all = C.materialize(drifted_sessions(spark, root), "drift", run)
-    mimic_all = C.materialize(mimicry_sessions(spark, root), "mimicry", run)
 
     def scored(df: DataFrame) -> DataFrame:
         return df.withColumn("score", model.score()).withColumn("alert", F.col("score") >= F.lit(0.5))

@@ -94,6 +94,15 @@ def test_evidence_of_a_session_leaves_other_events_where_they_are(spark, sf001):
     assert "BroadcastHashJoin" in one and "SortMergeJoin" not in one
 
 
+def test_stressed_sessions_equal_those_of_stressed_deliveries(spark, sf001, tmp_path):
+    run = str(tmp_path / "run")
+    base, drift, _ = detection.session_variants(spark, sf001, run)
+    for found, want in ((base, common.sessions(spark, sf001)), (drift, detection.drifted_sessions(spark, sf001))):
+        rounded = [t.select("session_id", "event_count", "bytes_out", F.round("rule_risk", 6), F.round("rare_process_ratio", 9)) for t in (found, want)]
+        assert rounded[0].exceptAll(rounded[1]).count() == 0 and found.count() == want.count()
+    assert "event_id" in spark.read.parquet(f"{run}/events").columns
+
+
 def test_session_evidence_equals_a_filter_of_all_events(spark, sf001):
     found = events.session_evidence(spark, sf001).toPandas()
     session = events._riskiest_session(common.sessions(spark, sf001))
