@@ -8,12 +8,16 @@ row-normalised weighted adjacency. Small graphs are summed up many at a time; no
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostwatch import schema
 from hostwatch.functions import expressions as X
 from hostwatch.operators import graph_blocks as B
+from hostwatch.sources.tables import new_run_dir
 
 NODE_TYPES = ["process", "file", "domain", "resource"]
 BACK_EDGE_WEIGHT = 0.35
@@ -150,19 +154,26 @@ def _long_bytes(v: Column) -> Column:
 def graph_features(edges: DataFrame, key: list[str] | None = None, rounds: int = 3) -> DataFrame:
     """Size, density and message-passing summaries per graph key (default: session_id).
 
-    One shuffle brings each graph's edges together. Tasks sum up blocks of many graphs at once; a graph too large for
-    a block stays rows that Spark sorts and spills.
+    One shuffle brings each graph's edges together, and tasks sum up blocks of many graphs at once. The summaries are written
+    below the shared root, so that whatever reads them several times does not build the graphs again. Only if some graphs
+    were too large for a block are their edges read once more, as rows that Spark sorts and spills.
     """
     key, rounds = list(key or ["session_id"]), max(rounds, 1)
     # Nodes need a hash that tells them apart within their graph only. The key is part of it so that sorting settles on it.
     types = F.array(*map(F.lit, NODE_TYPES))
     kind = lambda end: F.coalesce(F.array_position(types, node_type(end)), F.lit(0)).cast("int")
-    base = edges.select(*key, F.xxhash64("source", *key).alias("u"), F.xxhash64("target", *key).alias("v"),
-                        kind("source").alias("tu"), kind("target").alias("tv")).repartition(*key)
-    sized = base.withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy(*key)))
-    small = sized.where(F.col("_size") <= B.BLOCK_EDGES).sortWithinPartitions(*key).withColumn("graph", F.xxhash64(*key))
-    summary = B.block_summaries(small, key, rounds, len(NODE_TYPES), BACK_EDGE_WEIGHT, KEEP, MIX).union(
-        large_summaries(sized.where(F.col("_size") > B.BLOCK_EDGES), key, rounds))
+    base = edges.select(*key, F.xxhash64(*key).alias("graph"), F.xxhash64("source", *key).alias("u"), F.xxhash64("target", *key).alias("v"),
+                        kind("source").alias("tu"), kind("target").alias("tv"))
+    blocks = B.block_summaries(base.repartition(*key).sortWithinPartitions(*key), key, rounds, len(NODE_TYPES), BACK_EDGE_WEIGHT, KEEP, MIX)
+    path = f"{new_run_dir(edges.sparkSession, 'graphs')}/summaries"
+    blocks.write.parquet(path)
+    written = edges.sparkSession.read.schema(blocks.schema).parquet(path)
+    summary, large = written.where("graph_node_count is not null"), written.where("graph_node_count is null")
+    if not large.isEmpty():
+        # At most one graph for every BLOCK_EDGES edges.
+        keys = F.broadcast(large.select(F.xxhash64(*key).alias("_graph"), *[F.col(k).alias(f"_{k}") for k in key]))
+        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key], F.col("graph") == F.col("_graph"))
+        summary = summary.union(large_summaries(base.join(keys, same, "left_semi"), key, rounds))
     return summary.select(
         *key, "graph_node_count", "graph_edge_count",
         (F.col("_pairs") / (F.col("graph_node_count") * F.col("graph_node_count"))).cast("double").alias("graph_density"),

@@ -69,6 +69,12 @@ def test_graph_rounds_cost_a_join_each_after_the_first(spark):
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 0
 
 
+def test_graph_features_are_built_once_however_often_they_are_read(spark):
+    edges = spark.createDataFrame([("s", "process:a", "file:b")], "session_id string, source string, target string")
+    plan = G.graph_features(edges)._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" not in plan and "Repartition" not in plan
+
+
 @pytest.mark.parametrize("rounds", [1, 2, 3])
 def test_large_graphs_give_what_blocks_of_graphs_give(spark, monkeypatch, rounds):
     kinds = ["process:p", "file:f", "domain:d"]
