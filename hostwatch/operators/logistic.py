@@ -54,16 +54,19 @@ class LogisticModel:
 def score_with_models(sessions: DataFrame, models: DataFrame) -> DataFrame:
     """``session_id, label, model_id, z, score, threshold`` of each session under each model row; ``z`` is the linear form.
 
-    The models stay a table: each session is a map from feature name to value, in which a model finds its own
-    features. Every session meets every model, as many rows as the comparison has.
+    The models stay a table: each session is an array of values, and each model knows the places of its own features
+    in it. Every session meets every model, as many rows as the comparison has.
     """
     names = [c for c, kind in sessions.dtypes if kind in ("int", "bigint", "double", "float")]
-    values = F.create_map(*[x for c in names for x in (F.lit(c), F.col(c).cast("double"))])
-    terms = F.transform("feature_names", lambda name, i: F.element_at("weights", i + 2) * (
-        (F.element_at("_x", name) - F.element_at("mean", i + 1)) / F.element_at("scale", i + 1)))
+    values = F.array(*[F.col(c).cast("double") for c in names])
+    # A feature that the sessions don't have is at no place, and its model has no score.
+    known = F.array(*map(F.lit, names))
+    places = F.transform("feature_names", lambda name: F.nullif(F.array_position(known, name), F.lit(0)).cast("int"))
+    terms = F.transform("_places", lambda place, i: F.element_at("weights", i + 2) * (
+        (F.element_at("_x", place) - F.element_at("mean", i + 1)) / F.element_at("scale", i + 1)))
     linear = F.aggregate(terms, F.element_at("weights", 1), lambda total, term: total + term)
     return sessions.select("session_id", "label", values.alias("_x")).crossJoin(
-        models.select("model_id", "feature_names", "weights", "mean", "scale", "threshold")).select(
+        models.select("model_id", places.alias("_places"), "weights", "mean", "scale", "threshold")).select(
         "session_id", "label", "model_id", linear.alias("z"), "threshold").withColumn("score", X.sigmoid_clipped(F.col("z")))
 
 

@@ -87,7 +87,8 @@ def model_comparison(spark: SparkSession, root: str, seed: int = SP.DEFAULT_SEED
     if not models.where(F.arrays_overlap("feature_names", F.array(*map(F.lit, schema.GRAPH_FEATURES)))).isEmpty():
         base = G.with_graph_features(base, C.graph_table(spark, root))
     test = SP.host_split(base, seed=seed).where(F.col("is_test"))
-    long = L.score_with_models(test, models).withColumn("alert", F.col("score") >= F.col("threshold"))
+    # Counts and ranks read the scores several times.
+    long = C.reused(L.score_with_models(test, models).withColumn("alert", F.col("score") >= F.col("threshold")))
     metrics = M.confusion_metrics(long, group=["model_id"])
     ap = M.average_precision(long, group=["model_id"]).select("model_id", "average_precision")
     return models.select("model_id", "model_name", "version").join(metrics, on="model_id", how="left").join(ap, on="model_id", how="left").select(

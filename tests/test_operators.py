@@ -10,6 +10,7 @@ from hostwatch.functions import expressions as X
 from hostwatch.operators import events as E
 from hostwatch.operators import graph as G
 from hostwatch.operators import graph_blocks as B
+from hostwatch.operators import logistic as L
 from hostwatch.operators import metrics as M
 from hostwatch.operators import sequence as Q
 
@@ -75,6 +76,15 @@ def test_graph_features_are_built_once_however_often_they_are_read(spark):
     assert "MapInArrow" not in plan and "Repartition" not in plan
 
 
+def test_models_find_their_features_by_place(spark):
+    sessions = spark.createDataFrame([("s", 1, 2.0, 5)], "session_id string, label int, a double, b int")
+    models = spark.createDataFrame([(1, ["b", "a"], [0.5, 2.0, 3.0], [1.0, 0.0], [2.0, 1.0], 0.5), (2, ["c"], [0.5, 2.0], [0.0], [1.0], 0.5)],
+                                   "model_id int, feature_names array<string>, weights array<double>, mean array<double>, scale array<double>, threshold double")
+    found = L.score_with_models(sessions, models)
+    assert {r["model_id"]: r["z"] for r in found.collect()} == {1: 0.5 + 2 * 2 + 3 * 2, 2: None}
+    assert "map(" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("rounds", [1, 2, 3])
 def test_large_graphs_give_what_blocks_of_graphs_give(spark, monkeypatch, rounds):
     kinds = ["process:p", "file:f", "domain:d"]
