@@ -90,7 +90,8 @@ def equal_budget_job(spark: SparkSession, root: str, percent: int = 14, out_dir:
         table = G.with_graph_features(sessions, C.graph_table(spark, root))
     scored = L.score_with_models(table, models).select(F.col("model_id").cast("string").alias("detector"), "session_id", "label", F.col("z").alias("value"))
     plain = A.robust_anomaly(sessions, schema.MODEL_FEATURES).select(F.lit(BASELINE).alias("detector"), "session_id", "label", F.col("anomaly_score").alias("value"))
-    reviews = C.materialize(daily_reviews(scored.union(plain).join(days, "session_id"), percent), "reviews", run)
+    ranked = C.materialize(scored.union(plain).join(days, "session_id"), "scored", run)
+    reviews = C.materialize(daily_reviews(ranked, percent), "reviews", run)
     attacks = sessions.select(F.greatest(F.count_if(F.col("label") == 1), F.lit(1))).scalar()
     caught = reviews.groupBy("detector").agg(F.count("*").alias("reviewed"), F.count_if(F.col("label") == 1).alias("caught"))
     baseline = caught.where(F.col("detector") == BASELINE).select("caught").scalar()
