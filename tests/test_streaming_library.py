@@ -184,3 +184,7 @@ def test_a_leak_stops_the_query_and_is_not_written(spark):
     counted = sinks.read_versions(spark, f"{run}/json-counters").first()
     assert (counted.read, counted.emitted, counted.leaks) == (1, 0, 1)
     assert spark.read.text(f"{run}/json", recursiveFileLookup=True).count() == 0
+
+
+def test_batches_of_some_size_are_dealt_to_many_tasks():
+    assert feed.files_per_batch(400_000) >= 4
