@@ -188,3 +188,18 @@ def test_a_leak_stops_the_query_and_is_not_written(spark):
 
 def test_batches_of_some_size_are_dealt_to_many_tasks():
     assert feed.files_per_batch(400_000) >= 4
+
+
+def test_evidence_runs_each_batch_once(spark, monkeypatch):
+    run, plans, merge = tempfile.mkdtemp(prefix="run-", dir="/tmp"), [], J.O.merge_evidence
+    events = spark.createDataFrame([("e1", "h", dt.datetime(2026, 1, 1)), ("e2", "h", dt.datetime(2026, 1, 2))], "event_id string, host_id string, received_at timestamp")
+    events.coalesce(1).write.parquet(f"{run}/landing")
+
+    def noted(old, new, *rest):
+        plans.append(new._jdf.queryExecution().analyzed().toString())
+        return merge(old, new, *rest)
+
+    monkeypatch.setattr(J.O, "merge_evidence", noted)
+    J.bounded_evidence_job(spark, f"{run}/landing", events.schema, f"{run}/table", f"{run}/live").awaitTermination()
+    assert plans and not any("Aggregate" in p for p in plans)
+    assert {(r["event_id"], r["position"]) for r in J.bounded_evidence_result(spark, f"{run}/table").collect()} == {("e1", 1), ("e2", 2)}
